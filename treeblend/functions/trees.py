@@ -31,11 +31,20 @@ def tree_output(tree: Column, x: Column) -> Column:
     return tree["value"][leaf_position(tree, x)]
 
 
+def bound(value: Column, fn) -> Column:
+    """fn(v) with ``value`` evaluated once and passed in as a lambda variable.
+
+    Lambdas re-evaluate any expression they capture on every call, so an
+    input used at every step of every tree walk is bound once per row first.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
 def tree_outputs(trees: Column, x: Column) -> Column:
     """array<double> of every tree's output, in the order of ``trees``."""
-    return F.transform(trees, lambda t: tree_output(t, x))
+    return bound(x, lambda xv: F.transform(trees, lambda t: tree_output(t, xv)))
 
 
 def blend_output(trees: Column, x: Column) -> Column:
     """Sum over trees of weight x tree output."""
-    return F.aggregate(trees, F.lit(0.0), lambda acc, t: acc + t["weight"] * tree_output(t, x))
+    return bound(x, lambda xv: F.aggregate(trees, F.lit(0.0), lambda acc, t: acc + t["weight"] * tree_output(t, xv)))

@@ -1,23 +1,23 @@
 """Scoring rows with saved or freshly grown tree ensembles.
 
-Models are packed into one small value: per model its scales and its trees as
-parallel node arrays (see ``treeblend.functions.trees``). The packed value is
-a scalar subquery, computed once and shipped with the tasks like a broadcast,
-so rows never carry copies of the trees and no join or shuffle is needed to
-score. Its size is checked first: scoring refuses models whose node count is
-above ``MAX_PACKED_NODES``, and ``route_by_joins`` handles such models with
-one broadcast-free join per tree level instead.
+Models are packed into a small table with one row per model: its scales and
+its trees as parallel node arrays (see ``treeblend.functions.trees``). Rows
+meet their model through a broadcast hash join on the model's position, so
+the big side is never shuffled and every task routes its rows through the
+trees in the JVM. The packed table's size is checked first: packing refuses
+more than ``MAX_PACKED_NODES`` nodes, and ``route_by_joins`` handles such
+models with one shuffle join per tree level instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeblend.functions.trees import blend_output, leaf_position, tree_output, tree_outputs
 from treeblend.functions.values import scaled
 
-MAX_PACKED_NODES = 5_000_000
+MAX_PACKED_NODES = 2_000_000
 
 
 def pack_trees(nodes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
@@ -65,11 +65,12 @@ def pack_trees(nodes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     return trees.join(weights.select(*tree_key, "weight"), tree_key, "left")
 
 
-def pack_models(model_ids: list[str], nodes: DataFrame, scales: DataFrame, weights: DataFrame | None = None, width: int = 8) -> Column:
-    """The packed models, in the order of ``model_ids``, as a scalar-subquery column.
+def pack_models(model_ids: list[str], nodes: DataFrame, scales: DataFrame, weights: DataFrame | None = None, width: int = 8) -> DataFrame:
+    """The packed models: one row per entry of ``model_ids``.
 
-    Value: array<struct<model_id, scales array<double>, trees array<tree>>>,
-    trees ordered by learner_id.
+    Columns model_pos (index into ``model_ids``) and model
+    struct<model_id, scales array<double>, trees array<tree>>, trees ordered by
+    learner_id. Scales are 0 (no scaling) for features without a saved scale.
     """
     wanted = nodes.sparkSession.createDataFrame([(m, i) for i, m in enumerate(model_ids)], "model_id string, model_pos int")
     node_count = nodes.join(F.broadcast(wanted), "model_id", "left_semi").count()
@@ -83,59 +84,72 @@ def pack_models(model_ids: list[str], nodes: DataFrame, scales: DataFrame, weigh
         F.map_from_entries(F.collect_list(F.struct("feature_idx", "max_value"))).alias("smap")
     )
     scale_vec = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda j: F.coalesce(F.col("smap")[j], F.lit(0.0)))
-    models = (
+    empty_trees = F.array().cast(per_model.schema["trees"].dataType)
+    return (
         wanted.join(per_model, "model_id", "left")
         .join(scale_arr, "model_id", "left")
         .select(
             "model_pos",
             F.struct(
-                F.col("model_pos"),
                 F.col("model_id"),
                 scale_vec.cast("array<double>").alias("scales"),
-                F.coalesce(F.col("trees"), F.array().cast(per_model.schema["trees"].dataType)).alias("trees"),
-            ).alias("m"),
+                F.coalesce(F.col("trees"), empty_trees).alias("trees"),
+            ).alias("model"),
         )
     )
-    return models.agg(F.array_sort(F.collect_list("m")).alias("bundle")).scalar()
 
 
-def model_features(bundle: Column, idx: Column, features: Column) -> Column:
-    return scaled(features, bundle[idx]["scales"])
+SCALED = "_scaled_features"
 
 
-def score_with_models(rows: DataFrame, bundle: Column, num_models: int, features: str = "features") -> DataFrame:
+def _scaled_input(joined: DataFrame, features: str) -> DataFrame:
+    return joined.withColumn(SCALED, scaled(F.col(features), F.col("model.scales")))
+
+
+def with_model(rows: DataFrame, packed: DataFrame, model_pos: int = 0) -> DataFrame:
+    """Attach one packed model to every row by a broadcast hash join on its position.
+
+    The key is generated per row rather than a literal, so the optimizer keeps
+    an equi-join instead of folding it into a nested-loop join.
+    """
+    keyed = rows.withColumn("model_pos", F.explode(F.array(F.lit(model_pos))))
+    return keyed.join(F.broadcast(packed), "model_pos").drop("model_pos")
+
+
+def score_with_models(rows: DataFrame, packed: DataFrame, num_models: int, features: str = "features") -> DataFrame:
     """One row per (input row, model): adds model_id and prediction.
 
-    The model index is exploded per row; the trees are read from the bundle.
+    Each row is repeated once per model and meets that model's trees through
+    a broadcast hash join on the model position.
     """
     exploded = rows.withColumn("model_pos", F.explode(F.sequence(F.lit(0), F.lit(num_models - 1))))
-    model = bundle[F.col("model_pos")]
-    x = scaled(F.col(features), model["scales"])
-    return exploded.withColumn("model_id", model["model_id"]).withColumn("prediction", blend_output(model["trees"], x)).drop("model_pos")
+    joined = _scaled_input(exploded.join(F.broadcast(packed), "model_pos"), features)
+    return joined.withColumn("model_id", F.col("model.model_id")).withColumn(
+        "prediction", blend_output(F.col("model.trees"), F.col(SCALED))
+    ).drop("model_pos", "model", SCALED)
 
 
-def predict_one(rows: DataFrame, bundle: Column, features: str = "features") -> DataFrame:
-    """Adds ``prediction`` with the first (only) model of the bundle."""
-    model = bundle[0]
-    x = scaled(F.col(features), model["scales"])
-    return rows.withColumn("prediction", blend_output(model["trees"], x))
+def predict_one(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """Adds ``prediction`` with the model at position 0."""
+    joined = _scaled_input(with_model(rows, packed), features)
+    return joined.withColumn("prediction", blend_output(F.col("model.trees"), F.col(SCALED))).drop("model", SCALED)
 
 
-def prediction_matrix(rows: DataFrame, bundle: Column, features: str = "features") -> DataFrame:
-    """Adds ``preds``: every tree's output of the first model, in learner order."""
-    model = bundle[0]
-    x = scaled(F.col(features), model["scales"])
-    return rows.withColumn("preds", tree_outputs(model["trees"], x))
+def prediction_matrix(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """Adds ``preds``: every tree's output of the model at position 0, in learner order."""
+    joined = _scaled_input(with_model(rows, packed), features)
+    return joined.withColumn("preds", tree_outputs(F.col("model.trees"), F.col(SCALED))).drop("model", SCALED)
 
 
-def leaf_hits(rows: DataFrame, bundle: Column, features: str = "features") -> DataFrame:
-    """One row per (input row, tree): learner_id and the leaf position reached."""
-    model = bundle[0]
-    x = scaled(F.col(features), model["scales"])
-    hits = rows.select(
-        F.explode(F.transform(model["trees"], lambda t: F.struct(t["learner_id"].alias("learner_id"), leaf_position(t, x).alias("pos")))).alias("h")
+def leaf_hits(rows: DataFrame, packed: DataFrame, features: str = "features", keep: tuple = ()) -> DataFrame:
+    """One row per (input row, tree): the ``keep`` columns, learner_id and leaf position."""
+    joined = _scaled_input(with_model(rows, packed), features)
+    x = F.col(SCALED)
+    hit = F.transform(
+        F.col("model.trees"),
+        lambda t: F.struct(t["learner_id"].alias("learner_id"), leaf_position(t, x).alias("pos")),
     )
-    return hits.select("h.learner_id", "h.pos")
+    return joined.select(*keep, F.explode(hit).alias("h")).select(*keep, "h.learner_id", "h.pos")
 
 
 def route_by_joins(rows: DataFrame, nodes: DataFrame, model_id: str, scales: list[float], max_depth: int) -> DataFrame:

@@ -16,13 +16,21 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
-    """A local session with the recommended settings, for tests and timing runs."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g", checkpoint: str | None = None
+) -> SparkSession:
+    """A local session with the recommended settings, for tests and timing runs.
+
+    ``checkpoint`` becomes ``spark.checkpoint.dir`` when given.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName("treeblend")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     builder = builder.config("spark.driver.memory", memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -42,7 +50,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
