@@ -15,6 +15,7 @@ serves every ensemble size of a learning curve.
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +23,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark import cloudpickle
+
 from treeblend.functions.draws import keyed_uniform
 
+# The per-batch reducers below run in Python workers; ship them by value so
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GRAM_SCHEMA = "i int, j int, g double, rows bigint"
 
 
