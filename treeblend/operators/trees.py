@@ -11,8 +11,9 @@ All learners' trees grow together, one level per pass over the data:
 4. rows move to the chosen child through a join with the level's splits,
    broadcast only when the level's split count is under a limit.
 
-Each level's rows and nodes are checkpointed to the shared checkpoint folder,
-so a lost executor recomputes at most one level.
+Each level's rows and nodes are written as Parquet under the shared
+checkpoint folder and read back, so a lost executor recomputes at most one
+level, and each level's plan starts from files of known size.
 
 A row goes left when ``x[feature] <= threshold``. Exact thresholds are
 midpoints between adjacent distinct values; binned thresholds are cut points
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeblend.functions.draws import keyed_uniform
-from treeblend.session import checkpoint_dir
+from treeblend.session import materialize
 
 NODE_COLUMNS = [
     "learner_id",
@@ -83,10 +84,23 @@ def _split_keys(features_exploded: DataFrame, params: TreeParams) -> DataFrame:
         return features_exploded
     cut_arrays = F.array(*[F.array(*[F.lit(float(c)) for c in cs]).cast("array<double>") for cs in params.cuts])
     above = F.filter(cut_arrays[F.col("feature_idx")], lambda c: c >= F.col("v"))
-    key = F.coalesce(F.element_at(above, 1), F.lit(float("inf")))
+    key = F.coalesce(F.try_element_at(above, F.lit(1)), F.lit(float("inf")))
     return features_exploded.withColumn("v", key)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows spread over at least the cluster's parallelism.
+
+    Each level's row files keep this layout (rows move to children through a
+    broadcast join, which keeps partitions), so every level runs on all
+    cores. Inputs that already have enough partitions are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def _allowed_features(nodes: DataFrame, params: TreeParams, width: int) -> DataFrame:
     """(learner_id, node_id, feature_idx) kept by the per-node feature subset."""
     feats = nodes.select("learner_id", "node_id").withColumn(
@@ -100,18 +114,34 @@ def _allowed_features(nodes: DataFrame, params: TreeParams, width: int) -> DataF
     return ranked.filter(F.col("r") <= params.max_features).select("learner_id", "node_id", "feature_idx")
 
 
-def _best_splits(rows: DataFrame, node_stats: DataFrame, params: TreeParams, width: int) -> DataFrame:
-    """Best allowed split per (learner_id, node_id): feature_idx, threshold."""
-    exploded = rows.select(
-        "learner_id", "node_id", "target", F.posexplode("features").alias("feature_idx", "v")
-    )
+def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit: bool) -> DataFrame:
+    """Per (learner_id, node_id) of the level: n, s, tmin, tmax and the best split.
+
+    One pass: rows are exploded to (learner, node, feature, value) and
+    aggregated (count, target sum, min, max target) with map-side combining;
+    running sums over each (learner, node, feature)'s sorted distinct values
+    give every candidate's left and right sums, and a single grouped maximum
+    per node picks the best allowed candidate together with the node's own
+    totals, read from feature 0's last value.
+    """
+    if at_limit:
+        stats = rows.groupBy("learner_id", "node_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("target").alias("s"),
+            F.min("target").alias("tmin"),
+            F.max("target").alias("tmax"),
+        )
+        return stats.select(
+            "*", F.lit(None).cast("int").alias("feature_idx"), F.lit(None).cast("double").alias("threshold")
+        )
+    exploded = rows.select("learner_id", "node_id", "target", F.posexplode("features").alias("feature_idx", "v"))
     exploded = _split_keys(exploded, params)
     agg = exploded.groupBy("learner_id", "node_id", "feature_idx", "v").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("target").alias("st")
+        F.count(F.lit(1)).alias("c"),
+        F.sum("target").alias("st"),
+        F.min("target").alias("mn"),
+        F.max("target").alias("mx"),
     )
-    if params.max_features is not None and params.max_features < width:
-        allowed = _allowed_features(node_stats, params, width)
-        agg = agg.join(F.broadcast(allowed), ["learner_id", "node_id", "feature_idx"], "left_semi")
     part = Window.partitionBy("learner_id", "node_id", "feature_idx")
     ordered = part.orderBy("v")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -124,8 +154,17 @@ def _best_splits(rows: DataFrame, node_stats: DataFrame, params: TreeParams, wid
         F.sum("st").over(running).alias("s_l"),
         F.sum("c").over(part).alias("n_t"),
         F.sum("st").over(part).alias("s_t"),
+        F.min("mn").over(part).alias("tmin"),
+        F.max("mx").over(part).alias("tmax"),
         F.lead("v").over(ordered).alias("v_next"),
-    ).filter(F.col("v_next").isNotNull())
+    )
+    if params.max_features is not None and params.max_features < width:
+        frontier = rows.select("learner_id", "node_id").distinct()
+        allowed = _allowed_features(frontier, params, width).withColumn("allowed", F.lit(True))
+        cand = cand.join(F.broadcast(allowed), ["learner_id", "node_id", "feature_idx"], "left")
+        is_allowed = F.coalesce(F.col("allowed"), F.lit(False))
+    else:
+        is_allowed = F.lit(True)
     if params.cuts is None:
         mid = (F.col("v") + F.col("v_next")) / 2.0
         threshold = F.when(mid >= F.col("v_next"), F.col("v")).otherwise(mid)
@@ -134,21 +173,36 @@ def _best_splits(rows: DataFrame, node_stats: DataFrame, params: TreeParams, wid
     n_r = F.col("n_t") - F.col("n_l")
     s_r = F.col("s_t") - F.col("s_l")
     score = F.pow(F.col("s_l"), 2) / F.col("n_l") + F.pow(s_r, 2) / n_r
-    cand = cand.filter((F.col("n_l") >= params.min_samples_leaf) & (n_r >= params.min_samples_leaf))
-    cand = cand.select(
+    usable = (
+        F.col("v_next").isNotNull()
+        & is_allowed
+        & (F.col("n_l") >= params.min_samples_leaf)
+        & (n_r >= params.min_samples_leaf)
+    )
+    best = F.struct(
+        score.alias("score"),
+        (-F.col("feature_idx")).alias("nf"),
+        (-threshold).alias("nt"),
+        F.col("feature_idx").alias("feature_idx"),
+        threshold.alias("threshold"),
+    )
+    totals = F.struct(F.col("n_t").alias("n"), F.col("s_t").alias("s"), F.col("tmin").alias("tmin"), F.col("tmax").alias("tmax"))
+    own = (F.col("feature_idx") == 0) & F.col("v_next").isNull()
+    per_node = cand.groupBy("learner_id", "node_id").agg(
+        F.max(F.when(usable, best)).alias("best"), F.max(F.when(own, totals)).alias("tot")
+    )
+    splittable = (
+        (F.col("tot.n") >= params.min_samples_split) & (F.col("tot.tmin") != F.col("tot.tmax")) & F.col("best").isNotNull()
+    )
+    return per_node.select(
         "learner_id",
         "node_id",
-        F.struct(
-            score.alias("score"),
-            (-F.col("feature_idx")).alias("nf"),
-            (-threshold).alias("nt"),
-            F.col("feature_idx").alias("feature_idx"),
-            threshold.alias("threshold"),
-        ).alias("best"),
-    )
-    best = cand.groupBy("learner_id", "node_id").agg(F.max("best").alias("best"))
-    return best.select(
-        "learner_id", "node_id", F.col("best.feature_idx").cast("int").alias("feature_idx"), F.col("best.threshold").alias("threshold")
+        F.col("tot.n").alias("n"),
+        F.col("tot.s").alias("s"),
+        F.col("tot.tmin").alias("tmin"),
+        F.col("tot.tmax").alias("tmax"),
+        F.when(splittable, F.col("best.feature_idx")).cast("int").alias("feature_idx"),
+        F.when(splittable, F.col("best.threshold")).alias("threshold"),
     )
 
 
@@ -159,52 +213,38 @@ def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int) -> DataF
     and their value is the mean target of their rows.
     """
     params.validate(width)
-    spark = learner_rows.sparkSession
-    checkpoint_dir(spark)
-    rows = learner_rows.select(
+    start = learner_rows.select(
         F.col("learner_id").cast("int").alias("learner_id"),
         F.lit(0).cast("bigint").alias("node_id"),
         F.col("target").cast("double").alias("target"),
         F.col("features"),
-    ).checkpoint()
+    )
+    rows = materialize(spread(start), "tree-rows")
     levels: list[DataFrame] = []
     depth = 0
     while True:
-        node_stats = rows.groupBy("learner_id", "node_id").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("target").alias("s"),
-            F.min("target").alias("tmin"),
-            F.max("target").alias("tmax"),
-        )
         at_limit = params.max_depth is not None and depth >= params.max_depth
-        if at_limit:
-            decided = node_stats.withColumn("feature_idx", F.lit(None).cast("int")).withColumn(
-                "threshold", F.lit(None).cast("double")
-            )
-        else:
-            splittable = node_stats.filter(
-                (F.col("n") >= params.min_samples_split) & (F.col("tmin") != F.col("tmax"))
-            )
-            best = _best_splits(rows, splittable, params, width)
-            best = best.join(splittable.select("learner_id", "node_id"), ["learner_id", "node_id"], "left_semi")
-            decided = node_stats.join(best, ["learner_id", "node_id"], "left")
+        decided = _level_decisions(rows, params, width, at_limit)
         by_learner = Window.partitionBy("learner_id")
         ordered = by_learner.orderBy("node_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_split = F.col("feature_idx").isNotNull()
         base = F.max("node_id").over(by_learner) + 1
         rank = F.sum(F.when(is_split, 1).otherwise(0)).over(ordered) - 1
         left = F.when(is_split, base + 2 * rank)
-        level = decided.select(
-            "learner_id",
-            "node_id",
-            F.lit(depth).alias("depth"),
-            "feature_idx",
-            "threshold",
-            left.cast("bigint").alias("left_id"),
-            (left + 1).cast("bigint").alias("right_id"),
-            (F.col("s") / F.col("n")).alias("value"),
-            F.col("n").cast("bigint").alias("n"),
-        ).checkpoint()
+        level = materialize(
+            decided.select(
+                "learner_id",
+                "node_id",
+                F.lit(depth).alias("depth"),
+                "feature_idx",
+                "threshold",
+                left.cast("bigint").alias("left_id"),
+                (left + 1).cast("bigint").alias("right_id"),
+                (F.col("s") / F.col("n")).alias("value"),
+                F.col("n").cast("bigint").alias("n"),
+            ),
+            "tree-level",
+        )
         levels.append(level)
         splits = level.filter(F.col("left_id").isNotNull()).select(
             "learner_id", "node_id", "feature_idx", "threshold", "left_id", "right_id"
@@ -217,7 +257,7 @@ def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int) -> DataF
         child = F.when(F.col("features")[F.col("feature_idx")] <= F.col("threshold"), F.col("left_id")).otherwise(
             F.col("right_id")
         )
-        rows = moved.select("learner_id", child.alias("node_id"), "target", "features").checkpoint()
+        rows = materialize(moved.select("learner_id", child.alias("node_id"), "target", "features"), "tree-rows")
         depth += 1
     nodes = levels[0]
     for level in levels[1:]:

@@ -64,3 +64,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     suffix = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{suffix}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes the plan once
+    and gives later plans size statistics from the files, not from
+    estimates carried across iterations.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
