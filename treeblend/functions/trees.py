@@ -48,3 +48,16 @@ def tree_outputs(trees: Column, x: Column) -> Column:
 def blend_output(trees: Column, x: Column) -> Column:
     """Sum over trees of weight x tree output."""
     return bound(x, lambda xv: F.aggregate(trees, F.lit(0.0), lambda acc, t: acc + t["weight"] * tree_output(t, xv)))
+
+
+def weighted_outputs(trees: Column, x: Column) -> Column:
+    """array<double> of weight x output for every tree, in the order of ``trees``."""
+    return bound(x, lambda xv: F.transform(trees, lambda t: t["weight"] * tree_output(t, xv)))
+
+
+def prefix_sums(values: Column) -> Column:
+    """Running totals: element k is the sum of elements 0..k."""
+    return bound(
+        values,
+        lambda vs: F.transform(vs, lambda _, i: F.aggregate(F.slice(vs, 1, i + 1), F.lit(0.0), lambda a, v: a + v)),
+    )

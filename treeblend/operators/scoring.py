@@ -47,6 +47,7 @@ def pack_trees(nodes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
         F.coalesce(F.col("left_pos"), F.lit(-1)).alias("left"),
         F.coalesce(F.col("right_pos"), F.lit(-1)).alias("right"),
         F.col("value"),
+        F.col("node_id"),
     )
     packed = with_both.groupBy(*tree_key).agg(
         F.array_sort(F.collect_list(node)).alias("nodes"), F.max("depth").alias("steps")
@@ -59,6 +60,7 @@ def pack_trees(nodes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
         F.transform("nodes", lambda x: x["left"]).alias("left"),
         F.transform("nodes", lambda x: x["right"]).alias("right"),
         F.transform("nodes", lambda x: x["value"]).alias("value"),
+        F.transform("nodes", lambda x: x["node_id"]).alias("ids"),
     )
     if weights is None:
         return trees.withColumn("weight", F.lit(1.0))
@@ -78,7 +80,7 @@ def pack_models(model_ids: list[str], nodes: DataFrame, scales: DataFrame, weigh
         raise ValueError(f"{node_count} tree nodes exceed the packing limit; score with route_by_joins")
     sel_nodes = nodes.join(F.broadcast(wanted), "model_id", "left_semi")
     trees = pack_trees(sel_nodes, weights)
-    tree = F.struct("learner_id", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"), "steps", "feat", "thr", "left", "right", "value")
+    tree = F.struct("learner_id", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"), "steps", "feat", "thr", "left", "right", "value", "ids")
     per_model = trees.groupBy("model_id").agg(F.array_sort(F.collect_list(tree)).alias("trees"))
     scale_arr = scales.join(F.broadcast(wanted), "model_id", "left_semi").groupBy("model_id").agg(
         F.map_from_entries(F.collect_list(F.struct("feature_idx", "max_value"))).alias("smap")
@@ -142,14 +144,14 @@ def prediction_matrix(rows: DataFrame, packed: DataFrame, features: str = "featu
 
 
 def leaf_hits(rows: DataFrame, packed: DataFrame, features: str = "features", keep: tuple = ()) -> DataFrame:
-    """One row per (input row, tree): the ``keep`` columns, learner_id and leaf position."""
+    """One row per (input row, tree): the ``keep`` columns, learner_id and the leaf's node_id."""
     joined = _scaled_input(with_model(rows, packed), features)
     x = F.col(SCALED)
     hit = F.transform(
         F.col("model.trees"),
-        lambda t: F.struct(t["learner_id"].alias("learner_id"), leaf_position(t, x).alias("pos")),
+        lambda t: F.struct(t["learner_id"].alias("learner_id"), t["ids"][leaf_position(t, x)].alias("node_id")),
     )
-    return joined.select(*keep, F.explode(hit).alias("h")).select(*keep, "h.learner_id", "h.pos")
+    return joined.select(*keep, F.explode(hit).alias("h")).select(*keep, "h.learner_id", "h.node_id")
 
 
 def route_by_joins(rows: DataFrame, nodes: DataFrame, model_id: str, scales: list[float], max_depth: int) -> DataFrame:
