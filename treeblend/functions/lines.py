@@ -47,7 +47,7 @@ def _is_non_finite_spelling(field: Column) -> Column:
 
 def parsed_values(fields: Column) -> Column:
     """Fields as doubles when every one is a finite decimal number, else null."""
-    as_double = F.transform(fields, lambda f: F.when(_is_decimal(f), f.cast("double")))
+    as_double = F.transform(fields, lambda f: F.when(_is_decimal(f), f.try_cast("double")))
     ok = F.coalesce(
         F.forall(as_double, lambda v: v.isNotNull() & (F.abs(v) < F.lit(float("inf")))), F.lit(False)
     )
@@ -63,7 +63,7 @@ def bad_reason(value: Column, fields: Column, width: int = LINE_WIDTH) -> Column
     not_number = F.exists(fields, lambda f: ~_is_decimal(f) & ~_is_non_finite_spelling(f))
     not_finite = F.exists(
         fields,
-        lambda f: _is_non_finite_spelling(f) | (_is_decimal(f) & ~(F.abs(f.cast("double")) < F.lit(float("inf")))),
+        lambda f: _is_non_finite_spelling(f) | (_is_decimal(f) & ~F.coalesce(F.abs(f.try_cast("double")) < F.lit(float("inf")), F.lit(False))),
     )
     return (
         F.when(trimmed(value) == "", F.lit(REASON_BLANK))

@@ -41,7 +41,7 @@ def good_line_values(lines: DataFrame, width: int = L.LINE_WIDTH) -> DataFrame:
     """Good chosen lines as ``row_id`` plus the full value vector."""
     checked = with_checks(lines, width).filter(F.col("reason").isNull())
     row_id = F.concat_ws("#", F.col("file_name"), F.col("line_no").cast("string"))
-    values = F.transform(F.col("fields"), lambda f: f.cast("double"))
+    values = F.transform(F.col("fields"), lambda f: f.try_cast("double"))
     return checked.select(row_id.alias("row_id"), "file_name", "line_no", "landed_at", values.alias("values"))
 
 

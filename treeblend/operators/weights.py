@@ -245,3 +245,53 @@ def sgd_mini_batch(step_grams: dict[int, Gram], num_trees: int, niters=300, step
         if done:
             break
     return w, steps
+
+
+def _partial_gram_by_key(batches, key: str):
+    """Per key value in the batches: sums of products of [preds..., label] and the row count."""
+    acc: dict = {}
+    for pdf in batches:
+        for k, grp in pdf.groupby(key):
+            h = np.stack(grp["preds"].to_numpy()).astype(float)
+            a = np.hstack([h, grp["label"].to_numpy(dtype=float).reshape(-1, 1)])
+            cur = acc.get(k)
+            if cur is None:
+                acc[k] = [a.T @ a, len(grp)]
+            else:
+                cur[0] += a.T @ a
+                cur[1] += len(grp)
+    for k, (tot, cnt) in acc.items():
+        m1 = tot.shape[0]
+        ii, jj = np.meshgrid(np.arange(m1), np.arange(m1), indexing="ij")
+        yield pd.DataFrame({key: k, "i": ii.ravel(), "j": jj.ravel(), "g": tot.ravel(), "rows": cnt})
+
+
+def grams_by_key(matrix: DataFrame, key: str) -> dict:
+    """Gram statistics of every group of a matrix whose preds width may differ per group.
+
+    One pass: each task reduces its batches per group to (M+1)^2 partial sums,
+    and a grouped sum adds the partials. Returns {key value: Gram}.
+    """
+    data = matrix.select(
+        F.col(key).cast("string").alias(key),
+        F.col("preds").cast("array<double>").alias("preds"),
+        F.col("label").cast("double").alias("label"),
+    )
+    partial = data.mapInPandas(lambda it: _partial_gram_by_key(it, key), f"{key} string, i int, j int, g double, rows bigint")
+    sums = partial.groupBy(key, "i", "j").agg(F.sum("g").alias("g"), F.sum("rows").alias("rows")).collect()
+    fulls: dict = {}
+    for r in sums:
+        cur = fulls.setdefault(r[key], {})
+        cur[(r["i"], r["j"])] = (r["g"], r["rows"])
+    out = {}
+    for k, cells in fulls.items():
+        m1 = max(i for i, _ in cells) + 1
+        full = np.zeros((m1, m1))
+        n = 0
+        for (i, j), (g, rows) in cells.items():
+            full[i, j] = g
+            n = rows
+        full /= n
+        m = m1 - 1
+        out[k] = Gram(full[:m, :m], full[:m, m], float(full[m, m]), int(n))
+    return out
