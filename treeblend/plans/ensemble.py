@@ -293,3 +293,48 @@ def learning_curve_lineitem(spark: SparkSession, folder: str, num_learners: int
     packed = SC.pack_models([FRESH_MODEL], keyed, spark.createDataFrame([], storage.SCALES_SCHEMA), None, 4).cache()
     gram = W.collect_gram(SC.prediction_matrix(train, packed), num_learners)
     return exact_curve(spark, gram, SC.prediction_matrix(test, packed), num_learners)
+
+
+# Reference SQL (DuckDB): the keyed split of every example.
+SPLIT_TRAIN_TEST_SQL = """
+SELECT row_id,
+       concat('0x', substr(md5(concat_ws(':', '42', 'split', row_id)), 1, 8))::BIGINT / 4294967296::DOUBLE <= 0.1 AS is_test
+FROM examples
+"""
+
+# Reference SQL (DuckDB): signed maxima of clean training features.
+FEATURE_MAX_SQL = """
+WITH clean AS (
+  SELECT row_id, features FROM examples
+  WHERE label IS NOT NULL AND isfinite(label) AND len(features) = 8
+    AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND concat('0x', substr(md5(concat_ws(':', '42', 'split', row_id)), 1, 8))::BIGINT / 4294967296::DOUBLE > 0.1
+)
+SELECT (j - 1)::INT AS feature_idx, max(features[j]) AS max_value
+FROM clean, range(1, 9) t(j) GROUP BY j
+"""
+
+# Reference SQL (DuckDB): four sign-flipped copies of each clean training row.
+REPLICATE_SIGNED_SQL = """
+WITH clean AS (
+  SELECT row_id, label FROM examples
+  WHERE label IS NOT NULL AND isfinite(label) AND len(features) = 8
+    AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+    AND concat('0x', substr(md5(concat_ws(':', '42', 'split', row_id)), 1, 8))::BIGINT / 4294967296::DOUBLE > 0.1
+)
+SELECT row_id, m::INT AS learner_id, label,
+  CASE WHEN m > 0 AND concat('0x', substr(md5(concat_ws(':', '42', 'flip', row_id, m::VARCHAR)), 1, 8))::BIGINT
+            / 4294967296::DOUBLE < 0.5 THEN -label ELSE label END AS target
+FROM clean, range(0, 4) t(m)
+"""
+
+# Reference SQL (DuckDB): one keyed shard per clean training row.
+ASSIGN_SHARDS_SQL = """
+SELECT row_id,
+  floor(concat('0x', substr(md5(concat_ws(':', '42', 'shard', row_id)), 1, 8))::BIGINT / 4294967296::DOUBLE * 4)::INT AS learner_id,
+  label AS target
+FROM examples
+WHERE label IS NOT NULL AND isfinite(label) AND len(features) = 8
+  AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))
+  AND concat('0x', substr(md5(concat_ws(':', '42', 'split', row_id)), 1, 8))::BIGINT / 4294967296::DOUBLE > 0.1
+"""

@@ -149,3 +149,20 @@ def take_prefix(spark: SparkSession, folder: str, model_name: str = "retail-bask
     model_id = latest_model_id(spark, folder, model_name)
     num_trees = tables.tree_nodes(spark, folder).filter(F.col("model_id") == model_id).select("learner_id").distinct().count()
     return take_prefix_of(saved_prediction_matrix(spark, folder, model_id), k, num_trees).select("row_id", "label", "preds")
+
+
+# Reference SQL (DuckDB) for the newest version of each model family.
+MODEL_REGISTRY_LATEST_SQL = """
+SELECT model_name, arg_max(model_id, (version, trained_at, model_id)) AS model_id,
+       max(version) AS version, arg_max(trained_at, (version, trained_at, model_id)) AS trained_at,
+       arg_max(num_learners, (version, trained_at, model_id)) AS num_learners, count(*) AS versions
+FROM models GROUP BY model_name
+"""
+
+# Reference SQL (DuckDB) for every node joined with its tree's weight.
+ENSEMBLE_TABLE_SQL = """
+SELECT n.model_id, n.learner_id, n.node_id, n.feature_idx, n.threshold, n.left_id, n.right_id, n.value, w.weight
+FROM (SELECT DISTINCT * FROM tree_nodes) n
+LEFT JOIN (SELECT DISTINCT model_id, learner_id, weight FROM blend_weights) w
+  ON n.model_id = w.model_id AND n.learner_id = w.learner_id
+"""
