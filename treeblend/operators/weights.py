@@ -295,3 +295,29 @@ def grams_by_key(matrix: DataFrame, key: str) -> dict:
         m = m1 - 1
         out[k] = Gram(full[:m, :m], full[:m, m], float(full[m, m]), int(n))
     return out
+
+
+def solve_penalized(gram: Gram, regularizer: str | None = None, reg_weight: float = 0.0, max_iter: int = 20000, tol: float = 1e-10) -> np.ndarray:
+    """Weights minimising half-MSE plus ``penalty`` to convergence, from the Gram means.
+
+    No penalty: least squares. 'l2': the closed form (G + reg_weight I) w = b.
+    'l1': proximal gradient (soft thresholding) with step 1 / largest
+    eigenvalue of G, which decreases the objective at every step.
+    """
+    reg = normalize_regularizer(regularizer)
+    m = gram.G.shape[0]
+    if reg is None or reg_weight == 0.0 or m == 0 or gram.n == 0:
+        return solve_exact(gram)
+    if reg == "l2":
+        return np.linalg.solve(gram.G + reg_weight * np.eye(m), gram.b)
+    top = float(np.max(np.linalg.eigvalsh(gram.G)))
+    if top <= 0.0:
+        return np.zeros(m)
+    eta = 1.0 / top
+    w = np.zeros(m)
+    for _ in range(max_iter):
+        new = _update(w, gram.G @ w - gram.b, eta, "l1", reg_weight)
+        if float(np.max(np.abs(new - w))) <= tol * max(float(np.max(np.abs(new))), 1.0):
+            return new
+        w = new
+    return w
