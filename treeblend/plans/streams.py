@@ -18,6 +18,7 @@ from treeblend.plans import models as M
 from treeblend.session import scratch_path
 from treeblend.sources import tables
 from treeblend.streaming.ingest import LineIngestion
+from treeblend.streaming.matrix import IncrementalMatrix
 
 
 def ingested(spark: SparkSession, folder: str, out: str | None = None) -> LineIngestion:
@@ -86,3 +87,10 @@ def streaming_model_loss(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.pow(err, 2) / 2.0).alias("half_mse"),
         F.max(F.abs(err)).alias("max_abs_error"),
     )
+
+
+def incremental_prediction_matrix(spark: SparkSession, folder: str, model_name: str = "price-blend") -> DataFrame:
+    """The newest ``model_name``'s prediction matrix over good current lines, merged batch by batch."""
+    model_id = M.latest_model_id(spark, folder, model_name)
+    packed = M.bundle_for(spark, folder, [model_id], with_weights=False)
+    return IncrementalMatrix(spark, folder, packed, scratch_path(spark, "matrix-stream")).run().matrix()
