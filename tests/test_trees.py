@@ -83,8 +83,8 @@ def make_rows(spark, x, ys):
     return spark.createDataFrame(rows, "learner_id int, target double, features array<double>")
 
 
-def grown(spark, x, ys, params):
-    nodes = T.grow_trees(make_rows(spark, x, ys), params, x.shape[1]).collect()
+def grown(spark, x, ys, params, ranged=None):
+    nodes = T.grow_trees(make_rows(spark, x, ys), params, x.shape[1], ranged=ranged).collect()
     out = {}
     for r in nodes:
         out.setdefault(r.learner_id, {})[r.node_id] = r
@@ -129,6 +129,16 @@ def test_exact_trees_match_brute_force(spark, data):
         assert_same(got[m], brute_force_tree(x, y, 3))
 
 
+def test_ranged_running_sums_match_brute_force(spark, data):
+    x, ys = data
+    got = grown(spark, x, ys, T.TreeParams(max_depth=3), ranged=True)
+    for m, y in enumerate(ys):
+        assert_same(got[m], brute_force_tree(x, y, 3))
+    limited = grown(spark, x, ys, T.TreeParams(max_depth=4, min_samples_leaf=7), ranged=True)
+    for m, y in enumerate(ys):
+        assert_same(limited[m], brute_force_tree(x, y, 4, min_leaf=7))
+
+
 def test_leaf_and_split_limits(spark, data):
     x, ys = data
     got = grown(spark, x, ys, T.TreeParams(max_depth=4, min_samples_leaf=7, min_samples_split=20))

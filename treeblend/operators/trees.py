@@ -46,6 +46,12 @@ NODE_COLUMNS = [
 # Largest split table that is broadcast when moving rows to their children.
 BROADCAST_SPLITS_LIMIT = 2_000_000
 
+# Above this many (row, feature) values a level takes its running sums from
+# range-partitioned blocks instead of one window task per (learner, node, feature).
+RANGED_SUMS_VALUES = 20_000_000
+
+CANDIDATE_GROUP = ["learner_id", "node_id", "feature_idx"]
+
 
 @dataclass
 class TreeParams:
@@ -114,7 +120,82 @@ def _allowed_features(nodes: DataFrame, params: TreeParams, width: int) -> DataF
     return ranked.filter(F.col("r") <= params.max_features).select("learner_id", "node_id", "feature_idx")
 
 
-def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit: bool) -> DataFrame:
+def _running_sums_by_window(agg: DataFrame) -> DataFrame:
+    """Candidate statistics with one window per (learner, node, feature)."""
+    part = Window.partitionBy(*CANDIDATE_GROUP)
+    ordered = part.orderBy("v")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return agg.select(
+        *CANDIDATE_GROUP,
+        "v",
+        F.sum("c").over(running).alias("n_l"),
+        F.sum("st").over(running).alias("s_l"),
+        F.sum("c").over(part).alias("n_t"),
+        F.sum("st").over(part).alias("s_t"),
+        F.min("mn").over(part).alias("tmin"),
+        F.max("mx").over(part).alias("tmax"),
+        F.lead("v").over(ordered).alias("v_next"),
+    )
+
+
+def _running_sums_by_ranges(agg: DataFrame) -> DataFrame:
+    """The same statistics when a (learner, node, feature) holds too many values for one task.
+
+    The candidates are range-partitioned on (group, value) and stored, so
+    every block is a contiguous, bounded slice of one or a few groups.
+    Running sums are taken within each block; a small table of per-block
+    totals gives each block its offset (the sums of the group's earlier
+    blocks), the group totals, and the first value of the next block, so no
+    task ever holds a whole group.
+    """
+    spark = agg.sparkSession
+    blocks_wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ranged = materialize(
+        agg.repartitionByRange(blocks_wanted, *CANDIDATE_GROUP, "v").withColumn("block", F.spark_partition_id()),
+        "tree-candidates",
+    )
+    per_block = ranged.groupBy(*CANDIDATE_GROUP, "block").agg(
+        F.sum("c").alias("bc"), F.sum("st").alias("bs"), F.min("v").alias("first_v"),
+        F.min("mn").alias("bmn"), F.max("mx").alias("bmx"),
+    )
+    group = Window.partitionBy(*CANDIDATE_GROUP)
+    in_order = group.orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        *CANDIDATE_GROUP,
+        "block",
+        F.coalesce(F.sum("bc").over(earlier), F.lit(0)).alias("off_c"),
+        F.coalesce(F.sum("bs").over(earlier), F.lit(0.0)).alias("off_s"),
+        F.sum("bc").over(group).alias("n_t"),
+        F.sum("bs").over(group).alias("s_t"),
+        F.min("bmn").over(group).alias("tmin"),
+        F.max("bmx").over(group).alias("tmax"),
+        F.lead("first_v").over(in_order).alias("next_first"),
+    )
+    local = Window.partitionBy(*CANDIDATE_GROUP, "block").orderBy("v")
+    local_running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranged.select(
+        *CANDIDATE_GROUP,
+        "block",
+        "v",
+        F.sum("c").over(local_running).alias("lc"),
+        F.sum("st").over(local_running).alias("ls"),
+        F.lead("v").over(local).alias("lnext"),
+    )
+    return within.join(offsets, [*CANDIDATE_GROUP, "block"]).select(
+        *CANDIDATE_GROUP,
+        "v",
+        (F.col("off_c") + F.col("lc")).alias("n_l"),
+        (F.col("off_s") + F.col("ls")).alias("s_l"),
+        "n_t",
+        "s_t",
+        "tmin",
+        "tmax",
+        F.coalesce(F.col("lnext"), F.col("next_first")).alias("v_next"),
+    )
+
+
+def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit: bool, ranged: bool = False) -> DataFrame:
     """Per (learner_id, node_id) of the level: n, s, tmin, tmax and the best split.
 
     One pass: rows are exploded to (learner, node, feature, value) and
@@ -142,22 +223,7 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
         F.min("target").alias("mn"),
         F.max("target").alias("mx"),
     )
-    part = Window.partitionBy("learner_id", "node_id", "feature_idx")
-    ordered = part.orderBy("v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cand = agg.select(
-        "learner_id",
-        "node_id",
-        "feature_idx",
-        "v",
-        F.sum("c").over(running).alias("n_l"),
-        F.sum("st").over(running).alias("s_l"),
-        F.sum("c").over(part).alias("n_t"),
-        F.sum("st").over(part).alias("s_t"),
-        F.min("mn").over(part).alias("tmin"),
-        F.max("mx").over(part).alias("tmax"),
-        F.lead("v").over(ordered).alias("v_next"),
-    )
+    cand = _running_sums_by_ranges(agg) if ranged else _running_sums_by_window(agg)
     if params.max_features is not None and params.max_features < width:
         frontier = rows.select("learner_id", "node_id").distinct()
         allowed = _allowed_features(frontier, params, width).withColumn("allowed", F.lit(True))
@@ -206,11 +272,13 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
     )
 
 
-def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int) -> DataFrame:
+def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int, ranged: bool | None = None) -> DataFrame:
     """Grow one tree per learner_id on (learner_id, target, features) rows.
 
     Returns the node table (``NODE_COLUMNS``); leaves have null split columns
-    and their value is the mean target of their rows.
+    and their value is the mean target of their rows. ``ranged`` picks how
+    split candidates get their running sums (see ``_running_sums_by_ranges``);
+    None chooses by the size of the input.
     """
     params.validate(width)
     start = learner_rows.select(
@@ -220,11 +288,13 @@ def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int) -> DataF
         F.col("features"),
     )
     rows = materialize(spread(start), "tree-rows")
+    if ranged is None:
+        ranged = params.cuts is None and rows.count() * width > RANGED_SUMS_VALUES
     levels: list[DataFrame] = []
     depth = 0
     while True:
         at_limit = params.max_depth is not None and depth >= params.max_depth
-        decided = _level_decisions(rows, params, width, at_limit)
+        decided = _level_decisions(rows, params, width, at_limit, ranged)
         by_learner = Window.partitionBy("learner_id")
         ordered = by_learner.orderBy("node_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_split = F.col("feature_idx").isNotNull()
