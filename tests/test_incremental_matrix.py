@@ -55,7 +55,6 @@ def test_matrix_follows_redeliveries_across_restarts(spark, scratch):
             ("a/2026-03-01/f.csv", 3, "label,x1,x2", t0),  # a header: bad
             ("b/2026-03-01/g.tsv", 1, "\t".join(["5", "1"] + ["0"] * 7), t0),
         ],
-
     )
     IncrementalMatrix(spark, folder, packed, out, buckets=4).run()
     first = IncrementalMatrix(spark, folder, packed, out, buckets=4).matrix()
@@ -70,7 +69,6 @@ def test_matrix_follows_redeliveries_across_restarts(spark, scratch):
             ("b/2026-03-01/g.tsv", 1, line(99.0, 9.0), earlier),  # older: loses
             ("c/2026-03-02/h.csv", 1, line(1.0, 6.0), t1),
         ],
-
     )
     IncrementalMatrix(spark, folder, packed, out, buckets=4).run()
     again = IncrementalMatrix(spark, folder, packed, out, buckets=4)
