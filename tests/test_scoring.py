@@ -49,7 +49,7 @@ def tables(spark):
 def test_score_with_models(spark):
     nodes, weights, scales, rows = tables(spark)
     packed = S.pack_models(["m1", "m2"], nodes, scales, weights, width=2)
-    got = {(r.row_id, r.model_id): r.prediction for r in S.score_with_models(rows, packed, 2).collect()}
+    got = {(r.row_id, r.model_id): r.prediction for r in S.score_with_models(rows, packed).collect()}
     w = {(m, i): v for m, i, v in WEIGHTS}
     for row_id, _, x in ROWS:
         for model in ("m1", "m2"):
@@ -69,6 +69,27 @@ def test_prediction_matrix_and_leaves(spark):
     assert all(h.node_id in (10, 30, 40, 0) for h in hits)
 
 
+def test_batch_walk_equals_expressions(spark):
+    nodes, weights, scales, rows = tables(spark)
+    # Made-up odd rows: null features, a NaN value, and values on thresholds.
+    odd = spark.createDataFrame(
+        [("n", 1.0, None), ("nan", 1.0, [float("nan"), 1.0]), ("tie", 1.0, [1.0, 1.0])],
+        "row_id string, label double, features array<double>",
+    )
+    rows = rows.unionByName(odd)
+    packed = S.pack_models(["m1", "m2"], nodes, scales, weights, width=2)
+    batch = {(r.row_id, r.model_id): r.prediction for r in S.score_with_models(rows, packed).collect()}
+    expr = {(r.row_id, r.model_id): r.prediction for r in S.score_by_expressions(rows, packed, 2).collect()}
+    assert batch == expr
+    assert batch[("n", "m1")] is not None
+    first = S.pack_models(["m1"], nodes, scales, None, width=2)
+    assert {r.row_id: r.preds for r in S.prediction_matrix(rows, first).collect()} == {
+        r.row_id: r.preds for r in S.matrix_by_expressions(rows, first).collect()
+    }
+    one = {r.row_id: r.prediction for r in S.predict_one(rows, packed).collect()}
+    assert one == {k[0]: v for k, v in batch.items() if k[1] == "m1"}
+
+
 def test_route_by_joins_agrees(spark):
     nodes, _, _, rows = tables(spark)
     out = S.route_by_joins(rows, nodes, "m1", [2.0, 0.0], max_depth=2).collect()

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from treeblend.functions.trees import blend_output, leaf_position, tree_output, tree_outputs
+from treeblend.functions.trees import blend_output, leaf_position, tree_outputs
 from treeblend.functions.values import scaled
+from treeblend.operators import forest
 
 MAX_PACKED_NODES = 2_000_000
 
@@ -118,8 +119,28 @@ def with_model(rows: DataFrame, packed: DataFrame, model_pos: int = 0) -> DataFr
     return keyed.join(F.broadcast(packed), "model_pos").drop("model_pos")
 
 
-def score_with_models(rows: DataFrame, packed: DataFrame, num_models: int, features: str = "features") -> DataFrame:
-    """One row per (input row, model): adds model_id and prediction.
+def score_with_models(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """One row per (input row, packed model): adds model_id and prediction.
+
+    Rows are scored in Arrow batches that walk all trees at once (see
+    ``treeblend.operators.forest``); the rows are never shuffled.
+    """
+    return forest.score_rows(rows, packed, features)
+
+
+def predict_one(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """Adds ``prediction`` with the model at position 0."""
+    first = packed.filter(F.col("model_pos") == 0)
+    return forest.score_rows(rows, first, features).drop("model_id")
+
+
+def prediction_matrix(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """Adds ``preds``: every tree's output of the model at position 0, in learner order."""
+    return forest.matrix_rows(rows, packed, features)
+
+
+def score_by_expressions(rows: DataFrame, packed: DataFrame, num_models: int, features: str = "features") -> DataFrame:
+    """``score_with_models`` as pure JVM column expressions, without Python workers.
 
     Each row is repeated once per model and meets that model's trees through
     a broadcast hash join on the model position.
@@ -131,14 +152,8 @@ def score_with_models(rows: DataFrame, packed: DataFrame, num_models: int, featu
     ).drop("model_pos", "model", SCALED)
 
 
-def predict_one(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
-    """Adds ``prediction`` with the model at position 0."""
-    joined = _scaled_input(with_model(rows, packed), features)
-    return joined.withColumn("prediction", blend_output(F.col("model.trees"), F.col(SCALED))).drop("model", SCALED)
-
-
-def prediction_matrix(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
-    """Adds ``preds``: every tree's output of the model at position 0, in learner order."""
+def matrix_by_expressions(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """``prediction_matrix`` as pure JVM column expressions."""
     joined = _scaled_input(with_model(rows, packed), features)
     return joined.withColumn("preds", tree_outputs(F.col("model.trees"), F.col(SCALED))).drop("model", SCALED)
 

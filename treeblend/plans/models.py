@@ -74,7 +74,7 @@ def score_examples(spark: SparkSession, folder: str, out: str | None = None) ->
     """
     ids = [r["model_id"] for r in tables.models(spark, folder).select("model_id").orderBy("model_id").collect()]
     rows = P.scorable_examples(tables.examples(spark, folder)).select("row_id", "label", "features")
-    scored = S.score_with_models(rows, bundle_for(spark, folder, ids), len(ids))
+    scored = S.score_with_models(rows, bundle_for(spark, folder, ids))
     result = scored.select("row_id", "model_id", "label", "prediction")
     if out is None:
         return result

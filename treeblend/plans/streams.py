@@ -68,7 +68,7 @@ def _scored_current(spark: SparkSession, folder: str) -> DataFrame:
     """Good current lines scored by the newest model of each name."""
     names, ids = _latest_models(spark, folder)
     good = OL.good_examples(ingested(spark, folder).current())
-    scored = SC.score_with_models(good, M.bundle_for(spark, folder, ids), len(ids))
+    scored = SC.score_with_models(good, M.bundle_for(spark, folder, ids))
     name_of = spark.createDataFrame(list(zip(ids, names)), "model_id string, model_name string")
     return scored.join(F.broadcast(name_of), "model_id")
 
