@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from treeblend.functions.draws import keyed_uniform
 from treeblend.operators import prepare as P
 from treeblend.operators import sampling as SM
+from treeblend.sources import storage
 
 
 def u(*parts):
@@ -83,3 +84,19 @@ def test_assign_shards_and_learner_stats(spark):
     assert shards == {rid: math.floor(u(42, "shard", rid) * 4) for rid in ("r1", "r2", "r3", "r8")}
     stats = SM.learner_stats(SM.replicate_signed(clean, 2, seed=42)).filter(F.col("feature_idx") == 2).collect()
     assert {(r.learner_id, r.value, r.rows) for r in stats} == {(0, 0.0, 4), (1, 0.0, 4)}
+
+
+def test_split_round_trip(spark, scratch):
+    # Made-up rows: a repeated row_id, a null label, and no test rows at all in the second write.
+    rows = spark.createDataFrame(
+        [("a", 1.0, [1.0], False), ("a", 1.0, [1.0], False), ("b", None, [2.0], True), ("c", 3.0, None, False)],
+        "row_id string, label double, features array<double>, is_test boolean",
+    )
+    storage.save_split(rows, f"{scratch}/one")
+    train = sorted(storage.load_split(spark, f"{scratch}/one", False).collect())
+    test = storage.load_split(spark, f"{scratch}/one", True).collect()
+    assert [tuple(r) for r in train] == [("a", 1.0, [1.0]), ("a", 1.0, [1.0]), ("c", 3.0, None)]
+    assert [tuple(r) for r in test] == [("b", None, [2.0])]
+    storage.save_split(rows.filter(~F.col("is_test")), f"{scratch}/two")
+    assert storage.load_split(spark, f"{scratch}/two", True).count() == 0
+    assert storage.load_split(spark, f"{scratch}/two", False).count() == 3

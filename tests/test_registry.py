@@ -48,8 +48,8 @@ def test_every_family_gets_a_new_version(spark, scratch):
         assert stored.scales.count() == 8
         assert stored.nodes.select("learner_id").distinct().count() == r.num_learners
         base = r.path.rsplit("/model", 1)[0]
-        train = storage.load_examples(spark, f"{base}/prepared/train")
-        test = storage.load_examples(spark, f"{base}/prepared/test")
+        train = storage.load_split(spark, f"{base}/prepared/rows", False)
+        test = storage.load_split(spark, f"{base}/prepared/rows", True)
         mean = train.agg(F.avg("label")).first()[0]
         baseline = test.agg(F.avg(F.pow(F.col("label") - mean, 2) / 2)).first()[0]
         assert r.test_half_mse <= baseline * 1.01

@@ -52,17 +52,16 @@ def prepare_frame(examples: DataFrame, seed=SEED, test_ratio=TEST_RATIO, width=W
 
 
 def prepare_and_store(spark: SparkSession, examples: DataFrame, out: str, seed=SEED, test_ratio=TEST_RATIO) -> Prepared:
-    """Write train/, test/ and maxima/ under ``out`` and read the sets back.
+    """Write the split sets (``rows/``, partitioned by is_test) and maxima/ under ``out``, then read them back.
 
     Reading back cuts the lineage: later stages start from stored files.
     """
     prepared = prepare_frame(examples, seed, test_ratio)
     base = out.rstrip("/")
-    storage.save_examples(prepared.train, f"{base}/train")
-    storage.save_examples(prepared.test, f"{base}/test")
+    storage.save_split(prepared.rows, f"{base}/rows")
     P.scales_frame(spark, prepared.scales).write.mode("overwrite").parquet(f"{base}/maxima")
-    train = storage.load_examples(spark, f"{base}/train").withColumn("is_test", F.lit(False))
-    test = storage.load_examples(spark, f"{base}/test").withColumn("is_test", F.lit(True))
+    train = storage.load_split(spark, f"{base}/rows", False).withColumn("is_test", F.lit(False))
+    test = storage.load_split(spark, f"{base}/rows", True).withColumn("is_test", F.lit(True))
     rows = train.unionByName(test).select("row_id", "is_test", "label", "features")
     return Prepared(rows, prepared.scales)
 
@@ -81,10 +80,9 @@ def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Every example tagged test or train; both sets are written."""
     tagged = P.tag_split(tables.examples(spark, folder), SEED, TEST_RATIO).select("row_id", "label", "features", "is_test")
     base = scratch_path(spark, "split")
-    storage.save_examples(tagged.filter(~F.col("is_test")), f"{base}/train")
-    storage.save_examples(tagged.filter(F.col("is_test")), f"{base}/test")
-    train = storage.load_examples(spark, f"{base}/train").select("row_id", F.lit(False).alias("is_test"))
-    test = storage.load_examples(spark, f"{base}/test").select("row_id", F.lit(True).alias("is_test"))
+    storage.save_split(tagged, base)
+    train = storage.load_split(spark, base, False).select("row_id", F.lit(False).alias("is_test"))
+    test = storage.load_split(spark, base, True).select("row_id", F.lit(True).alias("is_test"))
     return train.unionByName(test)
 
 
@@ -284,10 +282,9 @@ def learning_curve_lineitem(spark: SparkSession, folder: str, num_learners: int
     examples = lineitem_examples(tables.read_table(spark, folder, "lineitem"))
     rows, scales = P.prepare(examples, SEED, TEST_RATIO, width=4)
     base = scratch_path(spark, "lineitem")
-    storage.save_examples(rows.filter(~F.col("is_test")), f"{base}/train")
-    storage.save_examples(rows.filter(F.col("is_test")), f"{base}/test")
-    train = storage.load_examples(spark, f"{base}/train")
-    test = storage.load_examples(spark, f"{base}/test")
+    storage.save_split(rows, base)
+    train = storage.load_split(spark, base, False)
+    test = storage.load_split(spark, base, True)
     nodes = T.grow_trees(SM.replicate_signed(train, num_learners, SEED), T.TreeParams(max_depth=1, seed=SEED), 4)
     keyed = nodes.withColumn("model_id", F.lit(FRESH_MODEL))
     packed = SC.pack_models([FRESH_MODEL], keyed, spark.createDataFrame([], storage.SCALES_SCHEMA), None, 4).cache()

@@ -33,6 +33,21 @@ def load_examples(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXAMPLES_SCHEMA).parquet(path)
 
 
+def save_split(rows: DataFrame, path: str) -> None:
+    """Write tagged rows (with ``is_test``) in one pass, partitioned by is_test.
+
+    Train and test rows come out of the same job, so the input is read and
+    tagged once rather than once per set.
+    """
+    rows.select(*_cols(EXAMPLES_SCHEMA), "is_test").write.mode("overwrite").partitionBy("is_test").parquet(path)
+
+
+def load_split(spark: SparkSession, path: str, is_test: bool) -> DataFrame:
+    """The test (or train) rows written by ``save_split``; a pruned read of one partition."""
+    stored = spark.read.schema(f"{EXAMPLES_SCHEMA}, is_test boolean").parquet(path)
+    return stored.filter(F.col("is_test") == F.lit(is_test)).select(*_cols(EXAMPLES_SCHEMA))
+
+
 def save_matrix(df: DataFrame, path: str) -> None:
     df.select(*_cols(MATRIX_SCHEMA)).write.mode("overwrite").parquet(path)
 
