@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution for skew and partition sizing,
 # UTC session time so dates derived from timestamps do not depend on the host.
@@ -76,3 +76,33 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Workspace:
+    """The tables one job stores on its way, in a new folder under the checkpoint folder.
+
+    ``store`` writes a table and reads it back; ``discard`` deletes the stored
+    tables that later steps no longer read. Only folders this object made are
+    ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = scratch_path(spark, name)
+        self.written = 0
+        self.tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        self.written += 1
+        path = f"{self.folder}/{self.written}-{name}"
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.tables.append((stored, path))
+        return stored
+
+    def discard(self, *stored: DataFrame) -> None:
+        jvm = self.spark.sparkContext._jvm
+        for path in [path for table, path in self.tables if any(table is df for df in stored)]:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        self.tables = [(table, path) for table, path in self.tables if not any(table is df for df in stored)]
