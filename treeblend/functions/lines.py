@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # NaN and infinities in any case, with an optional sign.
-NON_FINITE_PATTERN = r"^[+-]?(nan|inf|infinity)$"
+NON_FINITE_PATTERN = r"^[+-]?(nan|inf|infinity)\z"
 TRIM_CHARS = " \r"
 LINE_WIDTH = 9
 

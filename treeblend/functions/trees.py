@@ -3,7 +3,8 @@
 A tree is packed as parallel arrays indexed by node position (0 = root):
 ``feat``, ``thr``, ``left``, ``right`` (child positions, -1 on leaves) and
 ``value``; ``steps`` is the tree's depth. A row walks from the root, going
-left when ``x[feat] <= thr``, for ``steps`` moves; leaves keep the position.
+left when ``x[feat] <= thr``, for ``steps`` moves. Leaves keep the position, and
+so does a row sent to a child that the tree lacks.
 Everything stays in the JVM (higher-order functions, no Python UDF).
 """
 
@@ -17,10 +18,11 @@ def leaf_position(tree: Column, x: Column) -> Column:
     """Position of the leaf that feature array ``x`` reaches in ``tree``."""
 
     def move(pos, _):
+        left, right = tree["left"][pos], tree["right"][pos]
         return (
-            F.when(tree["left"][pos] < 0, pos)
-            .when(x[tree["feat"][pos]] <= tree["thr"][pos], tree["left"][pos])
-            .otherwise(tree["right"][pos])
+            F.when((left < 0) & (right < 0), pos)
+            .when(x[tree["feat"][pos]] <= tree["thr"][pos], F.when(left < 0, pos).otherwise(left))
+            .otherwise(F.when(right < 0, pos).otherwise(right))
         )
 
     return F.aggregate(F.array_repeat(F.lit(0), tree["steps"]), F.lit(0), move)

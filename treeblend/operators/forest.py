@@ -88,19 +88,21 @@ def feature_matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def tree_outputs(model: dict, x: np.ndarray) -> np.ndarray:
-    """(rows x trees) leaf values reached by the scaled rows ``x``."""
+    """(rows x trees) leaf values reached by the scaled rows ``x``.
+
+    A row sent to a child that the tree lacks stays at the node it has reached.
+    """
     n, trees = x.shape[0], len(model["roots"])
     if trees == 0:
         return np.zeros((n, 0))
     pos = np.broadcast_to(model["roots"], (n, trees)).copy()
     rows = np.arange(n)[:, None]
     for _ in range(model["steps"]):
-        left = model["left"][pos]
-        leaf = left < 0
-        if leaf.all():
+        left, right = model["left"][pos], model["right"][pos]
+        if (np.maximum(left, right) < 0).all():
             break
-        go_left = x[rows, model["feat"][pos]] <= model["thr"][pos]
-        pos = np.where(leaf, pos, np.where(go_left, left, model["right"][pos]))
+        child = np.where(x[rows, model["feat"][pos]] <= model["thr"][pos], left, right)
+        pos = np.where(child < 0, pos, child)
     return model["value"][pos]
 
 
@@ -155,8 +157,10 @@ def score_rows(rows: DataFrame, packed: DataFrame, features: str = "features") -
 
 
 def matrix_rows(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
-    """``rows`` with ``preds``: every tree's output of the model at position 0."""
-    models = model_arrays(packed)[:1]
+    """``rows`` with ``preds``: every tree's output of the one packed model."""
+    models = model_arrays(packed)
+    if len(models) > 1:
+        raise ValueError(f"a prediction matrix takes one model, not {len(models)}")
     width = _width(models)
     shared = rows.sparkSession.sparkContext.broadcast(models)
     schema = StructType(list(rows.schema.fields) + [StructField("preds", ArrayType(DoubleType()))])

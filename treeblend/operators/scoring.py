@@ -190,9 +190,9 @@ def route_by_joins(rows: DataFrame, nodes: DataFrame, model_id: str, scales: lis
     for _ in range(max_depth):
         step = cur.join(tree, ["learner_id", "node_id"])
         nxt = (
-            F.when(F.col("left_id").isNull(), F.col("node_id"))
-            .when(F.col("features")[F.col("feature_idx")] <= F.col("threshold"), F.col("left_id"))
-            .otherwise(F.col("right_id"))
+            F.when(F.col("left_id").isNull() & F.col("right_id").isNull(), F.col("node_id"))
+            .when(F.col("features")[F.col("feature_idx")] <= F.col("threshold"), F.coalesce("left_id", "node_id"))
+            .otherwise(F.coalesce("right_id", "node_id"))
         )
         cur = step.select("row_id", "learner_id", nxt.alias("node_id"), "features")
     out = cur.join(tree.select("learner_id", "node_id", "value"), ["learner_id", "node_id"])

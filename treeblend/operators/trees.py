@@ -43,9 +43,6 @@ NODE_COLUMNS = [
     "n",
 ]
 
-# Largest split table that is broadcast when moving rows to their children.
-BROADCAST_SPLITS_LIMIT = 2_000_000
-
 # Above this many (row, feature) values a level takes its running sums from
 # range-partitioned blocks instead of one window task per (learner, node, feature).
 RANGED_SUMS_VALUES = 20_000_000
@@ -322,8 +319,7 @@ def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int, ranged:
         num_splits = splits.count()
         if num_splits == 0:
             break
-        side = F.broadcast(splits) if num_splits <= BROADCAST_SPLITS_LIMIT else splits
-        moved = rows.join(side, ["learner_id", "node_id"])
+        moved = rows.join(splits, ["learner_id", "node_id"])
         child = F.when(F.col("features")[F.col("feature_idx")] <= F.col("threshold"), F.col("left_id")).otherwise(
             F.col("right_id")
         )

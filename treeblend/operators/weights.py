@@ -320,4 +320,4 @@ def solve_penalized(gram: Gram, regularizer: str | None = None, reg_weight: floa
         if float(np.max(np.abs(new - w))) <= tol * max(float(np.max(np.abs(new))), 1.0):
             return new
         w = new
-    return w
+    raise ValueError(f"the l1 weights did not settle within {max_iter} steps")

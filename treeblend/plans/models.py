@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from treeblend.session import scratch_path
 from treeblend.operators import prepare as P
 from treeblend.operators import scoring as S
 from treeblend.sources import tables
@@ -69,15 +70,14 @@ def scale_features(spark: SparkSession, folder: str, model_name: str = "price-bl
 def score_examples(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Every scorable example scored by every registered model.
 
-    The scores are written partitioned by model_id when ``out`` is given and
-    read back from there.
+    The scores are written partitioned by model_id to ``out``, or to a new
+    folder under the checkpoint folder, and read back from there.
     """
+    out = out or scratch_path(spark, "scores")
     ids = [r["model_id"] for r in tables.models(spark, folder).select("model_id").orderBy("model_id").collect()]
     rows = P.scorable_examples(tables.examples(spark, folder)).select("row_id", "label", "features")
     scored = S.score_with_models(rows, bundle_for(spark, folder, ids))
     result = scored.select("row_id", "model_id", "label", "prediction")
-    if out is None:
-        return result
     result.write.mode("overwrite").partitionBy("model_id").parquet(out)
     return spark.read.parquet(out).select("row_id", "model_id", "label", "prediction")
 

@@ -53,13 +53,12 @@ def save_matrix(df: DataFrame, path: str) -> None:
 
 
 def load_matrix(spark: SparkSession, path: str, num_trees: int) -> DataFrame:
-    """The stored matrix; a row whose width is not ``num_trees`` fails the read."""
+    """The stored matrix; refused when any row's width is not ``num_trees``."""
     matrix = spark.read.schema(MATRIX_SCHEMA).parquet(path)
-    checked = F.when(
-        F.coalesce(F.size("preds") == F.lit(num_trees), F.lit(False)),
-        F.col("preds"),
-    ).otherwise(F.raise_error(F.concat(F.lit("prediction row of the wrong width: "), F.col("row_id"))))
-    return matrix.withColumn("preds", checked.cast("array<double>"))
+    wrong = matrix.filter(~F.coalesce(F.size("preds") == F.lit(num_trees), F.lit(False))).select("row_id").first()
+    if wrong:
+        raise ValueError(f"prediction row of the wrong width: {wrong['row_id']}")
+    return matrix
 
 
 def save_model(scales: DataFrame, nodes: DataFrame, weights: DataFrame, path: str) -> None:
@@ -113,7 +112,7 @@ def model_problems(stored: StoredModels, registry: DataFrame | None = None) -> D
 def load_models(spark: SparkSession, path: str, registry: DataFrame | None = None) -> StoredModels:
     """Read stored models and refuse them when any model is unsound."""
     stored = StoredModels(spark, path)
-    bad = model_problems(stored, registry).limit(5).collect()
+    bad = model_problems(stored, registry).collect()
     if bad:
         raise ValueError(f"stored models failed validation: {[r.asDict() for r in bad]}")
     return stored
