@@ -234,9 +234,10 @@ def audited_recall(vectors: DataFrame, found: DataFrame, least: float, every: in
     """
     points = vectors.select("vec_id", "embedding").mapInArrow(packed, "vec_id long, vector binary").where("vector is not null")
     queries = points.where(F.col("vec_id") % every == 0).withColumn("block", F.floor(F.col("vec_id") / (every * 1000)))
+    width = F.octet_length("vector")
     true = seen = 0
-    for (block,) in queries.select("block").distinct().collect():
-        part = queries.where(F.col("block") == block).toPandas()
+    for block, size in queries.select("block", width).distinct().collect():
+        part = queries.where((F.col("block") == block) & (width == size)).toPandas()
         ids, x = part["vec_id"].to_numpy(), unit(part["vector"].tolist(), np.float64)
 
         def count(batches: Iterator[pa.RecordBatch], ids=ids, x=x) -> Iterator[pa.RecordBatch]:
@@ -246,7 +247,7 @@ def audited_recall(vectors: DataFrame, found: DataFrame, least: float, every: in
                     links = ((x @ unit(batch.column(1).to_pylist(), np.float64).T >= least) & (ids[:, None] != other)).sum(axis=1)
                     yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], ["vec_id", "links"])
 
-        links = points.mapInArrow(count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
+        links = points.where(width == size).mapInArrow(count, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
         row = links.join(found, "vec_id").agg(F.sum("links"), F.sum(F.least("links", "n_links"))).first()
         true, seen = true + row[0], seen + row[1]
     return seen / true if true else 1.0
