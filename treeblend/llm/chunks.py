@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KNOWN_CHUNKS = 1_000_000
+KNOWN_CHUNKS = 600_000
 # A space before other white space, or at the end, belongs to a longer run of white space.
 SPACE_RUN = r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
 

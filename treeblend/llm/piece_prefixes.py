@@ -26,7 +26,7 @@ from treeblend.llm.chunks import ChunkEncoder
 from treeblend.sources.tables import read_table
 
 SPACE = "▁"
-KNOWN_PAIRS = 2_000_000
+KNOWN_PAIRS = 500_000
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -57,7 +57,7 @@ def piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def digests(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    model, step = shared_model(model_file), 4096
+    model, step = shared_model(model_file), 2048
     for batch in batches:
         counts, id_hashes, text_hashes = [], [], []
         for at in range(0, batch.num_rows, step):

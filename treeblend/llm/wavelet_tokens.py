@@ -154,8 +154,8 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
 def packed_shards(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     docs, lengths, parts, total = [], [], [], 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 4096):
-            part = batch.slice(at, 4096)
+        for at in range(0, batch.num_rows, 2048):
+            part = batch.slice(at, 2048)
             ids, ends = shared_encoder(tokenizer).encode(part.column(1))
             names, bounds, begin = part.column(0).to_pylist(), ends.tolist(), 0
             ids = np.insert(ids, ends[1:], END)
