@@ -107,9 +107,13 @@ def test_wavelet_rank_and_select():
 def test_audit_finds_only_the_damaged_records(spark, scratch):
     rows = [(k, f"http://a.example/{k}", "é" * (k * 37 % 4000)) for k in range(600)] + [(600, None, None), (601, "u", "x\r\n\r\nWARC/1.0\r\ny")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    damaged = pages.withColumn("html", F.when(F.col("page_id").isin(77, 401), F.concat(F.lit("x"), F.expr("substr(html, 3)"), F.lit("y"))).otherwise(F.col("html")))
-    for name, table in (("good", pages), ("copy", pages), ("bad", damaged)):
-        write_warc(table, f"{scratch}/{name}", 3)
-    assert fixity_audit(spark, f"{scratch}/good", f"{scratch}/copy").count() == 0
-    found = fixity_audit(spark, f"{scratch}/good", f"{scratch}/bad").where("first_record is not null")
+    html = F.col("html")
+    damaged = F.when(F.col("page_id").isin(77, 401), F.concat(F.lit("x"), F.expr("substr(html, 3)"), F.lit("y"))).otherwise(html)
+    flipped = F.when(F.col("page_id").isin(77, 401), F.regexp_replace(html, "^é", "è")).otherwise(html)
+    good, copy, bad, same_size = write_warc(pages.repartition(3), f"{scratch}/archive", {"good": html, "copy": html, "bad": damaged, "same-size": flipped})
+    assert fixity_audit(spark, good, copy).count() == 0
+    found = fixity_audit(spark, good, bad).where("first_record is not null")
     assert {"urn:page:77", "urn:page:401"} <= {r["first_record"] for r in found.collect()}
+    assert {r["first_record"] for r in fixity_audit(spark, good, same_size).collect()} == {"urn:page:77", "urn:page:401"}
+    none = write_warc(pages.limit(0), f"{scratch}/empty", {"first": html, "second": html})
+    assert fixity_audit(spark, *none).count() == 0

@@ -20,19 +20,28 @@ RANGE_BITS = 16
 FAN_BITS = 4
 
 
-def write_warc(pages: DataFrame, path: str, files: int) -> None:
-    """Writes ``pages`` (page_id, url, html) as uncompressed WARC files of response records.
+def write_warc(pages: DataFrame, path: str, replicas: dict[str, Column]) -> list[str]:
+    """Writes ``pages`` (page_id, url) as gzipped WARC files and returns each replica's folder under ``path``.
 
-    Pages are dealt to files by page_id and stand in its order. A null url or html is written empty.
+    ``replicas`` gives the payload that each replica holds. One pass writes them
+    all, so files of one name hold the same pages in the same order, those of one
+    task as they are stored, and no page is shuffled. A null url or payload is
+    written empty; without pages the folders hold no records.
     """
-    body = F.coalesce("html", F.lit(""))
+    folders = [f"{path}/replica={name}" for name in replicas]
+    for folder in folders:
+        pages.sparkSession.createDataFrame([], "value string").write.text(folder)
+    bodies = F.array(*(F.struct(F.lit(name).alias("replica"), F.coalesce(body, F.lit("")).alias("body")) for name, body in replicas.items()))
+    placed = pages.select("page_id", "url", F.monotonically_increasing_id().alias("place"), bodies.alias("bodies"))
     record = F.concat(
         F.lit(VERSION + "WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
-        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body,
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length("r.body").cast("string"), F.lit("\r\n\r\n"), F.col("r.body"),
     )
-    dealt = pages.withColumn("file", F.pmod(F.xxhash64("page_id"), F.lit(files))).repartition(files, "file").sortWithinPartitions("file", "page_id")
-    dealt.select(F.format_string("%05d", "file").alias("file"), record.alias("value")).write.partitionBy("file").option("lineSep", RECORD_END).text(path)
+    copies = placed.select("page_id", "url", "place", F.explode("bodies").alias("r")).sortWithinPartitions("r.replica", "place")
+    writer = copies.select("r.replica", record.alias("value")).write.mode("append").partitionBy("replica")
+    writer.option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
+    return folders
 
 
 def warc_records(spark: SparkSession, path: str) -> DataFrame:
@@ -40,13 +49,14 @@ def warc_records(spark: SparkSession, path: str) -> DataFrame:
 
     Records are told apart by the line that begins the next one. A payload that
     holds such a line counts as two records, in every replica alike, so all bytes
-    are covered. Offsets count the bytes of the records before.
+    are covered. Offsets count the bytes of the records before. Files of replicas
+    are matched by name.
     """
     lines = spark.read.option("lineSep", RECORD_END + VERSION).text(path)
     place = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
     value = F.col("value")
     records = lines.select(
-        F.col("file").cast("string").alias("file"), place.alias("place"), (F.octet_length(value) + len(RECORD_END + VERSION)).alias("size"),
+        F.col("_metadata.file_name").alias("file"), place.alias("place"), (F.octet_length(value) + len(RECORD_END + VERSION)).alias("size"),
         F.regexp_extract(value, r"WARC-Record-ID: <([^>\r\n]*)>", 1).alias("record_id"), F.sha2(value.cast("binary"), 256).alias("digest"),
     )
     before = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
