@@ -2,9 +2,10 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from treeblend.operators import lines as OL
 from treeblend.operators import scoring as SC
-from treeblend.plans import ensemble as E
 from treeblend.streaming.matrix import IncrementalMatrix
 
 RAW_SCHEMA = "file_name string, line_no bigint, value string, landed_at timestamp"
@@ -21,7 +22,8 @@ def packed_stumps(spark):
         ],
         NODES,
     )
-    return E.fresh_packed(spark, nodes)
+    scales = spark.createDataFrame([], "model_id string, feature_idx int, max_value double")
+    return SC.pack_models(["stumps"], nodes.withColumn("model_id", F.lit("stumps")), scales)
 
 
 def line(label, first):

@@ -83,8 +83,8 @@ def make_rows(spark, x, ys):
     return spark.createDataFrame(rows, "learner_id int, target double, features array<double>")
 
 
-def grown(spark, x, ys, params, ranged=None):
-    nodes = T.grow_trees(make_rows(spark, x, ys), params, x.shape[1], ranged=ranged).collect()
+def grown(spark, x, ys, params):
+    nodes = T.grow_trees(make_rows(spark, x, ys), params, x.shape[1]).collect()
     out = {}
     for r in nodes:
         out.setdefault(r.learner_id, {})[r.node_id] = r
@@ -129,12 +129,20 @@ def test_exact_trees_match_brute_force(spark, data):
         assert_same(got[m], brute_force_tree(x, y, 3))
 
 
-def test_ranged_running_sums_match_brute_force(spark, data):
+@pytest.fixture()
+def many_blocks(spark):
+    """Keeps small blocks apart, so a feature's values lie in several of them as they do in large inputs."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_running_sums_over_several_blocks_match_brute_force(spark, data, many_blocks):
     x, ys = data
-    got = grown(spark, x, ys, T.TreeParams(max_depth=3), ranged=True)
+    got = grown(spark, x, ys, T.TreeParams(max_depth=3))
     for m, y in enumerate(ys):
         assert_same(got[m], brute_force_tree(x, y, 3))
-    limited = grown(spark, x, ys, T.TreeParams(max_depth=4, min_samples_leaf=7), ranged=True)
+    limited = grown(spark, x, ys, T.TreeParams(max_depth=4, min_samples_leaf=7))
     for m, y in enumerate(ys):
         assert_same(limited[m], brute_force_tree(x, y, 4, min_leaf=7))
 
@@ -170,6 +178,29 @@ def test_unlimited_depth_reproduces_targets(spark, data):
         assert node.value == pytest.approx(y[i], abs=1e-12)
 
 
+def test_rows_without_target_reach_leaves_but_do_not_shape_trees(spark, data):
+    x, ys = data
+    rows = make_rows(spark, x, ys).withColumn("held", F.lit(False))
+    extra = np.array([[-9.0, 0.0, 0.0], [0.1, 0.2, 0.3], [9.0, 9.0, 9.0]])
+    held = make_rows(spark, extra, [np.zeros(3), np.zeros(3)]).withColumn("target", F.lit(None).cast("double")).withColumn("held", F.lit(True))
+    every = rows.unionByName(held).withColumn("x", F.col("features"))
+    nodes, placed = T.grow_and_place(every, T.TreeParams(max_depth=2), 3, keep=("held", "x"))
+    trees = {}
+    for r in nodes.collect():
+        trees.setdefault(r.learner_id, {})[r.node_id] = r
+    alone = grown(spark, x, ys, T.TreeParams(max_depth=2))
+    assert {m: {k: tuple(r) for k, r in tree.items()} for m, tree in trees.items()} == {
+        m: {k: tuple(r) for k, r in tree.items()} for m, tree in alone.items()
+    }
+    found = placed.collect()
+    assert len(found) == 2 * (len(x) + len(extra)) and sum(r.held for r in found) == 2 * len(extra)
+    for r in found:
+        node = trees[r.learner_id][0]
+        while node.left_id is not None:
+            node = trees[r.learner_id][node.left_id if r.x[node.feature_idx] <= node.threshold else node.right_id]
+        assert r.value == node.value
+
+
 def test_max_features_uses_keyed_subset(spark, data):
     import hashlib
 

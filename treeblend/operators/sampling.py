@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from treeblend.functions.draws import keyed_uniform
 
 
-def replicate_signed(train: DataFrame, num_learners: int, seed=42) -> DataFrame:
+def replicate_signed(train: DataFrame, num_learners: int, seed=42, keep: tuple[str, ...] = ()) -> DataFrame:
     """M copies of each row; copy m > 0 negates the label when u('flip', row_id, m) < 0.5.
 
-    Output: row_id, learner_id, label, target, features (N*M rows).
+    Output: row_id, learner_id, label, target, features and the ``keep`` columns (N*M rows).
     """
     if num_learners < 1:
         raise ValueError("num_learners must be at least 1")
@@ -19,7 +19,7 @@ def replicate_signed(train: DataFrame, num_learners: int, seed=42) -> DataFrame:
     flip = (F.col("learner_id") > 0) & (keyed_uniform(seed, "flip", "row_id", "learner_id") < 0.5)
     target = F.when(flip, -F.col("label")).otherwise(F.col("label"))
     return learners.select(
-        "row_id", F.col("learner_id").cast("int"), "label", target.alias("target"), "features"
+        "row_id", F.col("learner_id").cast("int"), "label", target.alias("target"), "features", *keep
     )
 
 

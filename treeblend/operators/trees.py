@@ -8,12 +8,13 @@ All learners' trees grow together, one level per pass over the data:
 3. running sums over the distinct values of each (learner, node, feature) give
    every candidate split's left and right sums; the best one per node is a
    ``max`` over a struct (gain first), again partially aggregated;
-4. rows move to the chosen child through a join with the level's splits,
-   broadcast only when the level's split count is under a limit.
+4. rows move to the chosen child through a join with the level's nodes; rows
+   at a leaf are set aside with its value.
 
 Each level's rows and nodes are written as Parquet under the shared
 checkpoint folder and read back, so a lost executor recomputes at most one
-level, and each level's plan starts from files of known size.
+level, and each level's plan starts from files of known size. Rows that have
+moved on are deleted from the level they left.
 
 A row goes left when ``x[feature] <= threshold``. Exact thresholds are
 midpoints between adjacent distinct values; binned thresholds are cut points
@@ -24,12 +25,13 @@ so ids stay dense (0..n-1) at any depth.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeblend.functions.draws import keyed_uniform
-from treeblend.session import materialize
+from treeblend.session import Workspace
 
 NODE_COLUMNS = [
     "learner_id",
@@ -43,10 +45,6 @@ NODE_COLUMNS = [
     "n",
 ]
 
-# Above this many (row, feature) values a level takes its running sums from
-# range-partitioned blocks instead of one window task per (learner, node, feature).
-RANGED_SUMS_VALUES = 20_000_000
-
 CANDIDATE_GROUP = ["learner_id", "node_id", "feature_idx"]
 
 
@@ -117,39 +115,18 @@ def _allowed_features(nodes: DataFrame, params: TreeParams, width: int) -> DataF
     return ranked.filter(F.col("r") <= params.max_features).select("learner_id", "node_id", "feature_idx")
 
 
-def _running_sums_by_window(agg: DataFrame) -> DataFrame:
-    """Candidate statistics with one window per (learner, node, feature)."""
-    part = Window.partitionBy(*CANDIDATE_GROUP)
-    ordered = part.orderBy("v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return agg.select(
-        *CANDIDATE_GROUP,
-        "v",
-        F.sum("c").over(running).alias("n_l"),
-        F.sum("st").over(running).alias("s_l"),
-        F.sum("c").over(part).alias("n_t"),
-        F.sum("st").over(part).alias("s_t"),
-        F.min("mn").over(part).alias("tmin"),
-        F.max("mx").over(part).alias("tmax"),
-        F.lead("v").over(ordered).alias("v_next"),
-    )
-
-
-def _running_sums_by_ranges(agg: DataFrame) -> DataFrame:
-    """The same statistics when a (learner, node, feature) holds too many values for one task.
+def _running_sums(agg: DataFrame, space: Workspace) -> DataFrame:
+    """Each candidate's left and total sums, however many values a (learner, node, feature) holds.
 
     The candidates are range-partitioned on (group, value) and stored, so
     every block is a contiguous, bounded slice of one or a few groups.
     Running sums are taken within each block; a small table of per-block
     totals gives each block its offset (the sums of the group's earlier
     blocks), the group totals, and the first value of the next block, so no
-    task ever holds a whole group.
+    task ever holds a whole group. Adaptive execution merges small blocks.
     """
-    spark = agg.sparkSession
-    blocks_wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    ranged = materialize(
-        agg.repartitionByRange(blocks_wanted, *CANDIDATE_GROUP, "v").withColumn("block", F.spark_partition_id()),
-        "tree-candidates",
+    ranged = space.store(
+        agg.repartitionByRange(*CANDIDATE_GROUP, "v").withColumn("block", F.spark_partition_id()), "candidates"
     )
     per_block = ranged.groupBy(*CANDIDATE_GROUP, "block").agg(
         F.sum("c").alias("bc"), F.sum("st").alias("bs"), F.min("v").alias("first_v"),
@@ -192,7 +169,7 @@ def _running_sums_by_ranges(agg: DataFrame) -> DataFrame:
     )
 
 
-def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit: bool, ranged: bool = False) -> DataFrame:
+def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit: bool, space: Workspace) -> DataFrame:
     """Per (learner_id, node_id) of the level: n, s, tmin, tmax and the best split.
 
     One pass: rows are exploded to (learner, node, feature, value) and
@@ -220,11 +197,11 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
         F.min("target").alias("mn"),
         F.max("target").alias("mx"),
     )
-    cand = _running_sums_by_ranges(agg) if ranged else _running_sums_by_window(agg)
+    cand = _running_sums(agg, space)
     if params.max_features is not None and params.max_features < width:
         frontier = rows.select("learner_id", "node_id").distinct()
         allowed = _allowed_features(frontier, params, width).withColumn("allowed", F.lit(True))
-        cand = cand.join(F.broadcast(allowed), ["learner_id", "node_id", "feature_idx"], "left")
+        cand = cand.join(allowed, ["learner_id", "node_id", "feature_idx"], "left")
         is_allowed = F.coalesce(F.col("allowed"), F.lit(False))
     else:
         is_allowed = F.lit(True)
@@ -269,13 +246,22 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
     )
 
 
-def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int, ranged: bool | None = None) -> DataFrame:
+def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int) -> DataFrame:
     """Grow one tree per learner_id on (learner_id, target, features) rows.
 
     Returns the node table (``NODE_COLUMNS``); leaves have null split columns
-    and their value is the mean target of their rows. ``ranged`` picks how
-    split candidates get their running sums (see ``_running_sums_by_ranges``);
-    None chooses by the size of the input.
+    and their value is the mean target of their rows.
+    """
+    return grow_and_place(learner_rows, params, width)[0]
+
+
+def grow_and_place(learner_rows: DataFrame, params: TreeParams, width: int, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Grow the trees and report the leaf value that every row reaches on the way.
+
+    Returns the node table and (``keep`` columns, learner_id, value). Rows with
+    a null target have no say in the trees but are sent down them like the
+    others, so held-out rows need no second pass and trees of any size never
+    have to fit in memory.
     """
     params.validate(width)
     start = learner_rows.select(
@@ -283,22 +269,23 @@ def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int, ranged:
         F.lit(0).cast("bigint").alias("node_id"),
         F.col("target").cast("double").alias("target"),
         F.col("features"),
+        *keep,
     )
-    rows = materialize(spread(start), "tree-rows")
-    if ranged is None:
-        ranged = params.cuts is None and rows.count() * width > RANGED_SUMS_VALUES
+    space, candidates = (Workspace(learner_rows.sparkSession, name) for name in ("trees", "tree-candidates"))
+    rows = space.store(spread(start), "rows")
     levels: list[DataFrame] = []
+    placed: list[DataFrame] = []
     depth = 0
     while True:
         at_limit = params.max_depth is not None and depth >= params.max_depth
-        decided = _level_decisions(rows, params, width, at_limit, ranged)
+        decided = _level_decisions(rows.filter(F.col("target").isNotNull()), params, width, at_limit, candidates)
         by_learner = Window.partitionBy("learner_id")
         ordered = by_learner.orderBy("node_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         is_split = F.col("feature_idx").isNotNull()
         base = F.max("node_id").over(by_learner) + 1
         rank = F.sum(F.when(is_split, 1).otherwise(0)).over(ordered) - 1
         left = F.when(is_split, base + 2 * rank)
-        level = materialize(
+        level = space.store(
             decided.select(
                 "learner_id",
                 "node_id",
@@ -310,25 +297,28 @@ def grow_trees(learner_rows: DataFrame, params: TreeParams, width: int, ranged:
                 (F.col("s") / F.col("n")).alias("value"),
                 F.col("n").cast("bigint").alias("n"),
             ),
-            "tree-level",
+            "nodes",
         )
         levels.append(level)
-        splits = level.filter(F.col("left_id").isNotNull()).select(
-            "learner_id", "node_id", "feature_idx", "threshold", "left_id", "right_id"
-        )
-        num_splits = splits.count()
-        if num_splits == 0:
+        candidates.clear()
+        met = rows.drop("value").join(level.drop("depth", "n"), ["learner_id", "node_id"])
+        if level.filter(F.col("left_id").isNotNull()).isEmpty():
+            placed.append(met.select(*keep, "learner_id", "value"))
             break
-        moved = rows.join(splits, ["learner_id", "node_id"])
+        at_leaf = F.col("left_id").isNull()
         child = F.when(F.col("features")[F.col("feature_idx")] <= F.col("threshold"), F.col("left_id")).otherwise(
             F.col("right_id")
         )
-        rows = materialize(moved.select("learner_id", child.alias("node_id"), "target", "features"), "tree-rows")
+        moved = met.select(
+            "learner_id", child.alias("node_id"), "target", F.when(~at_leaf, F.col("features")).alias("features"), *keep,
+            "value", at_leaf.alias("at_leaf"),
+        )
+        done, going_on = space.store_split(moved, "at_leaf", "rows")
+        placed.append(done.select(*keep, "learner_id", "value"))
+        space.discard(rows)
+        rows = going_on
         depth += 1
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.unionByName(level)
-    return nodes.select(*NODE_COLUMNS)
+    return reduce(DataFrame.unionByName, levels).select(*NODE_COLUMNS), reduce(DataFrame.unionByName, placed)
 
 
 def quantile_cuts(train: DataFrame, width: int, bins: int = 32, accuracy: int = 10000) -> list[list[float]]:

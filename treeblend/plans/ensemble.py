@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from treeblend.functions.values import dot
 from treeblend.operators import prepare as P
 from treeblend.operators import sampling as SM
-from treeblend.operators import scoring as SC
 from treeblend.operators import trees as T
 from treeblend.operators import weights as W
-from treeblend.session import scratch_path
+from treeblend.session import materialize, scratch_path
 from treeblend.sources import storage, tables
 
 SEED = 42
@@ -60,9 +59,7 @@ def prepare_and_store(spark: SparkSession, examples: DataFrame, out: str, seed=S
     base = out.rstrip("/")
     storage.save_split(prepared.rows, f"{base}/rows")
     P.scales_frame(spark, prepared.scales).write.mode("overwrite").parquet(f"{base}/maxima")
-    train = storage.load_split(spark, f"{base}/rows", False).withColumn("is_test", F.lit(False))
-    test = storage.load_split(spark, f"{base}/rows", True).withColumn("is_test", F.lit(True))
-    rows = train.unionByName(test).select("row_id", "is_test", "label", "features")
+    rows = storage.load_tagged(spark, f"{base}/rows").select("row_id", "is_test", "label", "features")
     return Prepared(rows, prepared.scales)
 
 
@@ -166,46 +163,58 @@ def feature_quantiles(spark: SparkSession, folder: str, bins: int = 32) -> DataF
 # ---------------------------------------------------------------- blending
 
 
-def fresh_packed(spark: SparkSession, nodes: DataFrame, weights: DataFrame | None = None) -> DataFrame:
-    """Freshly grown trees packed for scoring rows that are already scaled."""
-    keyed = nodes.withColumn("model_id", F.lit(FRESH_MODEL))
-    no_scales = spark.createDataFrame([], storage.SCALES_SCHEMA)
-    keyed_weights = None if weights is None else weights.withColumn("model_id", F.lit(FRESH_MODEL))
-    return SC.pack_models([FRESH_MODEL], keyed, no_scales, keyed_weights, WIDTH)
-
-
 def weights_frame(spark: SparkSession, w) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(w)], "learner_id int, weight double")
 
 
 @dataclass
 class Ensemble:
+    """Trees, their blend weights, and ``matrix``: every tree's output (preds) for each row, tagged with is_test."""
+
     nodes: DataFrame
     weights: np.ndarray
     gram: W.Gram
-    packed: DataFrame
+    matrix: DataFrame
 
+    @property
+    def train_matrix(self) -> DataFrame:
+        return self.matrix.filter(~F.col("is_test"))
 
-def fit_ensemble(spark: SparkSession, train: DataFrame, num_learners: int, params: T.TreeParams, seed=SEED) -> Ensemble:
-    """Grow M sign-flipped trees and fit exact least-squares blend weights."""
-    nodes = grow_signed_trees(train, num_learners, params, seed)
-    packed = fresh_packed(spark, nodes).cache()
-    matrix = SC.prediction_matrix(train.select("row_id", "label", "features"), packed)
-    gram = W.collect_gram(matrix, num_learners)
-    return Ensemble(nodes, W.solve_exact(gram), gram, packed)
+    @property
+    def test_matrix(self) -> DataFrame:
+        return self.matrix.filter(F.col("is_test"))
+
+
+def fit_ensemble(rows: DataFrame, num_learners: int, params: T.TreeParams, seed=SEED, width=WIDTH) -> Ensemble:
+    """Grow M sign-flipped trees on the training rows and fit exact least-squares blend weights.
+
+    ``rows`` are stored rows tagged with is_test. Both sets go down the trees
+    while these grow, so the outputs are known without scoring any row again.
+    """
+    # Several rows may share a row_id; the key tells them apart until their outputs are gathered.
+    keyed = rows.withColumn("row_key", F.monotonically_increasing_id())
+    copies = SM.replicate_signed(keyed, num_learners, seed, keep=("row_key", "is_test"))
+    copies = copies.withColumn("target", F.when(~F.col("is_test"), F.col("target")))
+    row = ("row_key", "row_id", "label", "is_test")
+    nodes, placed = T.grow_and_place(copies, params, width, keep=row)
+    outputs = F.array_sort(F.collect_list(F.struct("learner_id", "value")))
+    gathered = placed.groupBy(*row).agg(outputs.alias("outputs"))
+    matrix = materialize(gathered.select("row_id", "label", "is_test", F.col("outputs.value").alias("preds")), "outputs")
+    gram = W.collect_gram(matrix.filter(~F.col("is_test")), num_learners)
+    return Ensemble(nodes, W.solve_exact(gram), gram, matrix)
 
 
 def train_ensemble_job(spark: SparkSession, folder: str, out: str | None = None, num_learners: int = 8, max_depth: int = 5, save_matrix: bool = False):
     """Prepare, fit and store a model; returns (prepared, ensemble, model folder)."""
     prep = prepared(spark, folder)
-    ens = fit_ensemble(spark, prep.train, num_learners, T.TreeParams(max_depth=max_depth, seed=SEED))
+    ens = fit_ensemble(prep.rows, num_learners, T.TreeParams(max_depth=max_depth, seed=SEED))
     out = out or scratch_path(spark, "model")
     keyed = ens.nodes.withColumn("model_id", F.lit(FRESH_MODEL))
     scales = P.scales_frame(spark, prep.scales).withColumn("model_id", F.lit(FRESH_MODEL))
     weights = weights_frame(spark, ens.weights).withColumn("model_id", F.lit(FRESH_MODEL))
     storage.save_model(scales, keyed, weights, out)
     if save_matrix:
-        storage.save_matrix(SC.prediction_matrix(prep.train.select("row_id", "label", "features"), ens.packed), f"{out}/matrix")
+        storage.save_matrix(ens.train_matrix, f"{out}/matrix")
     return prep, ens, out
 
 
@@ -252,9 +261,8 @@ def exact_curve(spark: SparkSession, gram: W.Gram, test_matrix: DataFrame, num_l
 
 def learning_curve(spark: SparkSession, folder: str, num_learners: int = 8, increment: int = 1) -> DataFrame:
     """Held-out half-MSE of the blend of the first k trees, weights refitted per k."""
-    prep, ens, out = train_ensemble_job(spark, folder, num_learners=num_learners)
-    test_matrix = SC.prediction_matrix(prep.test.select("row_id", "label", "features"), ens.packed)
-    curve = exact_curve(spark, ens.gram, test_matrix, num_learners, increment)
+    _, ens, out = train_ensemble_job(spark, folder, num_learners=num_learners)
+    curve = exact_curve(spark, ens.gram, ens.test_matrix, num_learners, increment)
     curve.write.mode("overwrite").parquet(f"{out}/curve")
     return spark.read.parquet(f"{out}/curve")
 
@@ -283,13 +291,8 @@ def learning_curve_lineitem(spark: SparkSession, folder: str, num_learners: int
     rows, scales = P.prepare(examples, SEED, TEST_RATIO, width=4)
     base = scratch_path(spark, "lineitem")
     storage.save_split(rows, base)
-    train = storage.load_split(spark, base, False)
-    test = storage.load_split(spark, base, True)
-    nodes = T.grow_trees(SM.replicate_signed(train, num_learners, SEED), T.TreeParams(max_depth=1, seed=SEED), 4)
-    keyed = nodes.withColumn("model_id", F.lit(FRESH_MODEL))
-    packed = SC.pack_models([FRESH_MODEL], keyed, spark.createDataFrame([], storage.SCALES_SCHEMA), None, 4).cache()
-    gram = W.collect_gram(SC.prediction_matrix(train, packed), num_learners)
-    return exact_curve(spark, gram, SC.prediction_matrix(test, packed), num_learners)
+    ens = fit_ensemble(storage.load_tagged(spark, base), num_learners, T.TreeParams(max_depth=1, seed=SEED), width=4)
+    return exact_curve(spark, ens.gram, ens.test_matrix, num_learners)
 
 
 # Reference SQL (DuckDB): the keyed split of every example.

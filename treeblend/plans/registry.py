@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeblend.operators import prepare as P
-from treeblend.operators import scoring as SC
 from treeblend.operators import trees as T
 from treeblend.operators import weights as W
 from treeblend.plans import ensemble as E
@@ -62,14 +61,13 @@ def retrain_family(spark: SparkSession, clean: DataFrame, settings, version: int
         min_samples_leaf=max(int(settings["min_samples_leaf"]), 1),
         seed=seed,
     )
-    ens = E.fit_ensemble(spark, prep.train, num_learners, params, seed)
+    ens = E.fit_ensemble(prep.rows, num_learners, params, seed)
     reg_weight = settings["reg_weight"]
     w = W.solve_penalized(ens.gram, settings["regularizer"], 0.0 if reg_weight is None else float(reg_weight))
     nodes = ens.nodes.withColumn("model_id", F.lit(model_id))
     scales = P.scales_frame(spark, prep.scales).withColumn("model_id", F.lit(model_id))
     weights = E.weights_frame(spark, w).withColumn("model_id", F.lit(model_id))
     storage.save_model(scales, nodes, weights, f"{base}/model")
-    test_matrix = SC.prediction_matrix(prep.test.select("row_id", "label", "features"), ens.packed)
     test_rows = prep.test.count()
     return Retrained(
         model_name=settings["model_name"],
@@ -78,7 +76,7 @@ def retrain_family(spark: SparkSession, clean: DataFrame, settings, version: int
         num_learners=num_learners,
         train_rows=ens.gram.n,
         test_rows=test_rows,
-        test_half_mse=matrix_half_mse(test_matrix, w) if test_rows else None,
+        test_half_mse=matrix_half_mse(ens.test_matrix, w) if test_rows else None,
         path=f"{base}/model",
     )
 

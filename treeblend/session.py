@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs rely on: adaptive execution for skew and partition sizing,
 # UTC session time so dates derived from timestamps do not depend on the host.
@@ -100,9 +101,23 @@ class Workspace:
         self.tables.append((stored, path))
         return stored
 
+    def store_split(self, df: DataFrame, flag: str, name: str) -> tuple[DataFrame, DataFrame]:
+        """Stores ``df`` in one pass; its rows with a true and with a false ``flag`` come back as two tables."""
+        self.written += 1
+        path = f"{self.folder}/{self.written}-{name}"
+        df.write.partitionBy(flag).parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        chosen, other = stored.where(F.col(flag)).drop(flag), stored.where(~F.col(flag)).drop(flag)
+        self.tables += [(chosen, f"{path}/{flag}=true"), (other, f"{path}/{flag}=false")]
+        return chosen, other
+
     def discard(self, *stored: DataFrame) -> None:
         jvm = self.spark.sparkContext._jvm
         for path in [path for table, path in self.tables if any(table is df for df in stored)]:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
         self.tables = [(table, path) for table, path in self.tables if not any(table is df for df in stored)]
+
+    def clear(self) -> None:
+        """Deletes every table stored so far."""
+        self.discard(*[table for table, _ in self.tables])

@@ -48,6 +48,11 @@ def load_split(spark: SparkSession, path: str, is_test: bool) -> DataFrame:
     return stored.filter(F.col("is_test") == F.lit(is_test)).select(*_cols(EXAMPLES_SCHEMA))
 
 
+def load_tagged(spark: SparkSession, path: str) -> DataFrame:
+    """All rows written by ``save_split``, with ``is_test``."""
+    return spark.read.schema(f"{EXAMPLES_SCHEMA}, is_test boolean").parquet(path)
+
+
 def save_matrix(df: DataFrame, path: str) -> None:
     df.select(*_cols(MATRIX_SCHEMA)).write.mode("overwrite").parquet(path)
 
