@@ -1,9 +1,10 @@
 """Results maintained over the landed-lines stream.
 
-Each job runs the restartable ingestion (``streaming.ingest``) into a fresh
-folder and computes its result from the current lines it has recorded. The
-final result equals what one uninterrupted run would give, however often the
-stream was stopped and restarted.
+Each job runs the restartable ingestion (``streaming.ingest``) into the folder
+``out`` and computes its result from the current lines recorded there. Called
+again with the same ``out``, a job takes in only what has landed since, so a
+stopped run is resumed by repeating the call; the result equals what one
+uninterrupted run would give. Without ``out`` it starts in a new folder.
 """
 
 from __future__ import annotations
@@ -25,33 +26,33 @@ def ingested(spark: SparkSession, folder: str, out: str | None = None) -> LineIn
     return LineIngestion(spark, folder, out or scratch_path(spark, "ingest")).run()
 
 
-def ingest_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Good current lines as examples, with bad lines written to a quarantine table."""
-    examples = ingested(spark, folder).publish()
+    examples = ingested(spark, folder, out).publish()
     return examples.select("row_id", "file_name", "line_no", "landed_at", "label", "features")
 
 
-def streaming_feature_max(spark: SparkSession, folder: str, width: int = 8) -> DataFrame:
+def streaming_feature_max(spark: SparkSession, folder: str, width: int = 8, out: str | None = None) -> DataFrame:
     """Signed maximum of each feature and the count of good current lines."""
-    good = OL.good_examples(ingested(spark, folder).current())
+    good = OL.good_examples(ingested(spark, folder, out).current())
     agg = good.agg(F.count(F.lit(1)).alias("rows"), *[F.max(F.col("features")[j]).alias(f"m{j}") for j in range(width)])
     return agg.select(
         F.posexplode(F.array(*[F.col(f"m{j}") for j in range(width)])).alias("feature_idx", "max_value"), "rows"
     ).select(F.col("feature_idx").cast("int"), "max_value", F.col("rows").cast("bigint"))
 
 
-def streaming_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_daily_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Good current lines and label sums per source and business day."""
-    good = OL.good_examples(ingested(spark, folder).current())
+    good = OL.good_examples(ingested(spark, folder, out).current())
     day = F.coalesce(L.business_date_of(F.col("file_name")), F.to_date("landed_at"))
     return good.groupBy(L.source_of(F.col("file_name")).alias("source"), day.alias("day")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("label").alias("label_sum")
     )
 
 
-def streaming_quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_quarantine_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Bad current lines per source and first failing reason."""
-    bad = OL.quarantine(ingested(spark, folder).current())
+    bad = OL.quarantine(ingested(spark, folder, out).current())
     return bad.groupBy(L.source_of(F.col("file_name")).alias("source"), "reason").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files")
     )
@@ -64,23 +65,23 @@ def _latest_models(spark: SparkSession, folder: str):
     return names, ids
 
 
-def _scored_current(spark: SparkSession, folder: str) -> DataFrame:
+def _scored_current(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Good current lines scored by the newest model of each name."""
     names, ids = _latest_models(spark, folder)
-    good = OL.good_examples(ingested(spark, folder).current())
+    good = OL.good_examples(ingested(spark, folder, out).current())
     scored = SC.score_with_models(good, M.bundle_for(spark, folder, ids))
     name_of = spark.createDataFrame(list(zip(ids, names)), "model_id string, model_name string")
     return scored.join(F.broadcast(name_of), "model_id")
 
 
-def stream_score_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_raw_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """One score per current good line and model family, from its latest content."""
-    return _scored_current(spark, folder).select("row_id", "model_name", "model_id", "landed_at", "prediction")
+    return _scored_current(spark, folder, out).select("row_id", "model_name", "model_id", "landed_at", "prediction")
 
 
-def streaming_model_loss(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_model_loss(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Error of each family's newest model on current good lines, per source."""
-    scored = _scored_current(spark, folder).withColumn("source", L.source_of(F.col("file_name")))
+    scored = _scored_current(spark, folder, out).withColumn("source", L.source_of(F.col("file_name")))
     err = F.col("label") - F.col("prediction")
     return scored.groupBy("model_name", "source").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -89,8 +90,10 @@ def streaming_model_loss(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def incremental_prediction_matrix(spark: SparkSession, folder: str, model_name: str = "price-blend") -> DataFrame:
+def incremental_prediction_matrix(
+    spark: SparkSession, folder: str, model_name: str = "price-blend", out: str | None = None
+) -> DataFrame:
     """The newest ``model_name``'s prediction matrix over good current lines, merged batch by batch."""
     model_id = M.latest_model_id(spark, folder, model_name)
     packed = M.bundle_for(spark, folder, [model_id], with_weights=False)
-    return IncrementalMatrix(spark, folder, packed, scratch_path(spark, "matrix-stream")).run().matrix()
+    return IncrementalMatrix(spark, folder, packed, out or scratch_path(spark, "matrix-stream")).run().matrix()
