@@ -89,4 +89,32 @@ def test_repeated_lines_go_and_first_occurrences_stay(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {0: texts[0], 1: "other", 3: None, 4: "", 5: "\n\n"}
     assert removed_lines(docs.limit(0)).count() == 0
     same = spark.createDataFrame([(1, line), (2, changed), (3, "nothing like it at all")], "doc_id long, text string")
-    assert {r["doc_id"] for r in removed_lines(same).collect()} <= {2}
+    assert {r["doc_id"] for r in removed_lines(same).collect()} == {2}
+
+
+def edits_between(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_edited_within_the_limit_are_found(spark):
+    # Made-up lines; the second half are copies with a few words or letters changed.
+    rng = random.Random(8)
+    lines = [" ".join("".join(rng.choices("abcdefghij", k=rng.randrange(2, 9))) for _ in range(rng.choice([3, 6, 10, 28, 50]))) for _ in range(150)]
+    copies = []
+    for k, line in enumerate(lines):
+        if k % 2:
+            words = line.split(" ")
+            for _ in range(max(1, len(words) // 14)):
+                words[rng.randrange(len(words))] = "xyz"
+            copies.append(" ".join(words))
+        else:
+            at = rng.randrange(len(line))
+            copies.append(line[:at] + "z" + line[at + 1 :])
+    true = {150 + k for k, (a, b) in enumerate(zip(lines, copies)) if edits_between(a, b) <= max(len(a), len(b)) // 10}
+    found = {r["doc_id"] for r in removed_lines(spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")).collect()}
+    assert len(true) > 100 and found <= true and len(found) >= 0.97 * len(true)
