@@ -118,3 +118,13 @@ def test_lines_edited_within_the_limit_are_found(spark):
     true = {150 + k for k, (a, b) in enumerate(zip(lines, copies)) if edits_between(a, b) <= max(len(a), len(b)) // 10}
     found = {r["doc_id"] for r in removed_lines(spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")).collect()}
     assert len(true) > 100 and found <= true and len(found) >= 0.97 * len(true)
+
+
+def test_near_copies_among_many_lines_of_one_template_are_found(spark):
+    # Made-up lines: all share a phrase, and each has one copy with a letter changed.
+    rng = random.Random(9)
+    start = "this page was last changed by one of our members and tells you about "
+    lines = [start + " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(7)) for _ in range(150)]
+    copies = [line[:-1] + "z" for line in lines]
+    found = removed_lines(spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(150, 300))
