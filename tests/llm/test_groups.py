@@ -128,3 +128,14 @@ def test_near_copies_among_many_lines_of_one_template_are_found(spark):
     copies = [line[:-1] + "z" for line in lines]
     found = removed_lines(spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string"))
     assert {r["doc_id"] for r in found.collect()} == set(range(150, 300))
+
+
+def test_dense_clumps_that_are_linked_form_one_group(spark):
+    rng = np.random.default_rng(5)
+    first, second = np.eye(32)[0], 0.93 * np.eye(32)[0] + (1 - 0.93**2) ** 0.5 * np.eye(32)[1]
+    rows = [(centre + rng.standard_normal(32) * 0.01).tolist() for centre in (first, second) for _ in range(30)]
+    x = np.array(rows)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = ((x @ x.T >= 0.9).sum(axis=1) - 1).tolist()
+    found = linked_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), 0.9)
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == {k: (links[k], 0) for k in range(60)}

@@ -50,8 +50,7 @@ def linked_vectors(vectors: DataFrame, least: float) -> DataFrame:
     points = space.store(vectors.select("vec_id", "embedding").mapInArrow(packed, "vec_id long, vector binary"), "points")
     usable = points.where("vector is not null and vec_id is not null")
     distinct = space.store(usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
-    near = neighbour_links(distinct, least, space)
-    groups = connected_components(near, space)
+    groups = linked_groups(distinct, least, space)
     found = space.store(enlarged(distinct.join(groups, "id"), least), "enlarged")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "label"), space)
@@ -83,10 +82,28 @@ def unit(vectors: list[bytes], kind: type = np.float32) -> np.ndarray:
     return (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(kind)
 
 
+def linked_groups(distinct: DataFrame, least: float, space: Workspace) -> DataFrame:
+    """(id, component) of the vectors with links.
+
+    A list full of links may hide links to other groups. Vectors with such lists
+    search again, each only outside its own group, until no groups are joined.
+    """
+    links = space.store(neighbour_links(distinct.withColumn("label", F.col("id")), least, space), "near")
+    groups = space.store(connected_components(links, space), "groups")
+    full = links.groupBy("u").count().where(F.col("count") >= LIST_SIZE).select(F.col("u").alias("id"))
+    crowded = space.store(distinct.select("id", "vector").join(full, "id"), "crowded")
+    while groups.join(crowded, "id").select("component").distinct().count() > 1:
+        more = space.store(neighbour_links(crowded.join(groups.withColumnRenamed("component", "label"), "id"), least, space), "near")
+        if more.isEmpty():
+            break
+        groups = space.store(connected_components(groups.union(more), space), "groups")
+    return groups
+
+
 def neighbour_links(distinct: DataFrame, least: float, space: Workspace) -> DataFrame:
-    """Pairs of neighbours found to be about ``least`` alike, from rounds that run until few new ones turn up."""
+    """Pairs of neighbours with different labels found to be about ``least`` alike, from rounds that run until few new ones turn up."""
     bound = least - 1e-4
-    placed = distinct.select("id", "vector").mapInArrow(sorted_codes, "dims int, order int, code long, id long, vector binary")
+    placed = distinct.select("id", "vector", "label").mapInArrow(sorted_codes, "dims int, order int, code long, id long, vector binary, label long")
     keys = ["dims", "order", "code", "id"]
     first = placed.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInArrow(window_edges, EDGES)
     graph = space.store(best_lists(first), "graph")
@@ -113,21 +130,22 @@ def introductions(graph: DataFrame, distinct: DataFrame) -> DataFrame:
     worst = graph.groupBy("u").agg(F.min("cosine").alias("worst")).withColumnRenamed("u", "id")
     pairs = graph.select(F.explode(F.array(F.struct(F.col("u").alias("center"), F.col("v").alias("id")), F.struct(F.col("v").alias("center"), F.col("u").alias("id")))).alias("p"))
     # Single precision halves what is sent; links are confirmed on the full vectors later.
-    halves = distinct.select("id", "vector").join(worst, "id").mapInArrow(single_precision, "id long, worst float, vector binary")
-    return pairs.select("p.*").distinct().join(halves, "id").select("center", "id", "worst", "vector")
+    halves = distinct.select("id", "vector", "label").join(worst, "id").mapInArrow(single_precision, "id long, worst float, vector binary, label long")
+    return pairs.select("p.*").distinct().join(halves, "id").select("center", "id", "worst", "vector", "label")
 
 
 def single_precision(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [unit([v])[0].tobytes() for v in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())], ["id", "worst", "vector"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(rows, pa.binary()), batch.column(2)], ["id", "worst", "vector", "label"])
 
 
 def sorted_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each vector once for each order, with the signs of that order's projections as its code."""
-    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
     for batch in batches:
         ids, vectors = np.array(batch.column(0).to_pylist(), np.int64), batch.column(1).to_pylist()
+        labels = np.array(batch.column(2).to_pylist(), np.int64)
         sizes = np.array([len(v) // 8 for v in vectors])
         for dims in np.unique(sizes).tolist():
             rows = np.flatnonzero(sizes == dims)
@@ -137,8 +155,8 @@ def sorted_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = (signs.astype(np.int64) << np.arange(SIGN_BITS)).sum(axis=2)
             singles = [row.tobytes() for row in x]
             for order in range(ORDERS):
-                columns = [[dims] * len(rows), [order] * len(rows), codes[:, order], ids[rows], singles]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["dims", "order", "code", "id", "vector"])
+                columns = [[dims] * len(rows), [order] * len(rows), codes[:, order], ids[rows], singles, labels[rows]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["dims", "order", "code", "id", "vector", "label"])
 
 
 def edge_batch(u: np.ndarray, v: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
@@ -146,26 +164,39 @@ def edge_batch(u: np.ndarray, v: np.ndarray, cosine: np.ndarray) -> pa.RecordBat
 
 
 def window_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges both ways between vectors up to WINDOW places apart in an order."""
+    """Edges both ways between each vector and those next to its run of equal labels in an order."""
     tail: list[tuple] = []
     for batch in batches:
-        rows = tail + list(zip(*(batch.column(k).to_pylist() for k in (0, 1, 3, 4))))
+        rows = tail + list(zip(*(batch.column(k).to_pylist() for k in (0, 1, 3, 4, 5))))
         groups = [(r[0], r[1]) for r in rows]
         bounds = [0, *(k for k in range(1, len(rows)) if groups[k] != groups[k - 1]), len(rows)]
         for a, b in zip(bounds, bounds[1:]):
             ids = np.array([r[2] for r in rows[a:b]], np.int64)
             x = np.frombuffer(b"".join(r[3] for r in rows[a:b]), np.float32).reshape(b - a, -1) if b > a else np.zeros((0, 1), np.float32)
-            for k in range(1, min(WINDOW + 1, b - a)):
-                cosine = np.einsum("ij,ij->i", x[k:], x[:-k])
-                yield edge_batch(np.concatenate([ids[k:], ids[:-k]]), np.concatenate([ids[:-k], ids[k:]]), np.tile(cosine, 2))
-        tail = rows[-WINDOW:]
+            labels = np.array([r[4] for r in rows[a:b]], np.int64)
+            starts = np.concatenate([[0], np.flatnonzero(labels[1:] != labels[:-1]) + 1])
+            ends = np.append(starts[1:], b - a)
+            begin, end = np.repeat(starts, ends - starts), np.repeat(ends, ends - starts)
+            at = np.arange(b - a)
+            for k in range(WINDOW if b > a else 0):
+                # The last of a run is found from the next run.
+                for other, wanted in ((begin - 1 - k, begin > k), (end + k, (end + k < b - a) & (at < end - 1))):
+                    i = at[wanted]
+                    j = other[wanted]
+                    i, j = i[labels[i] != labels[j]], j[labels[i] != labels[j]]
+                    cosine = np.einsum("ij,ij->i", x[i], x[j])
+                    yield edge_batch(np.concatenate([ids[i], ids[j]]), np.concatenate([ids[j], ids[i]]), np.tile(cosine, 2))
+        run = len(rows) - 1
+        while run > 0 and rows[run - 1][4] == rows[-1][4]:
+            run -= 1
+        tail = rows[max(0, run - WINDOW) : max(0, run)] + rows[max(0, run, len(rows) - WINDOW) :]
 
 
 def met_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """New edges among the vectors that meet at each center, at most MEETING_ROWS of them at a time."""
     left: tuple | None = None
     for batch in batches:
-        now = tuple(batch.column(k).to_pylist() for k in range(4))
+        now = tuple(batch.column(k).to_pylist() for k in range(5))
         now = now if left is None else tuple(a + b for a, b in zip(left, now))
         centers = np.array(now[0])
         edges = np.flatnonzero(centers[1:] != centers[:-1]) + 1
@@ -187,7 +218,8 @@ def meetings(bounds: list[int], rows: tuple) -> Iterator[pa.RecordBatch]:
             ids, worst = np.array(rows[1][a:b], np.int64), np.array(rows[2][a:b], np.float32)
             x = np.frombuffer(b"".join(rows[3][a:b]), np.float32).reshape(b - a, -1)
             cosine = x @ x.T
-            np.fill_diagonal(cosine, -2)
+            labels = np.array(rows[4][a:b], np.int64)
+            cosine[labels[:, None] == labels] = -2
             best = np.argsort(-cosine, axis=1)[:, :NEW_EACH]
             values = np.take_along_axis(cosine, best, axis=1)
             i, j = np.nonzero(values > worst[:, None])
