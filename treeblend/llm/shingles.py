@@ -51,14 +51,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), ends
 
 
-def blocks(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
+def blocks(data: np.ndarray, ends: np.ndarray, separators: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about BLOCK_BYTES bytes that never cut a word; a longer word makes a longer range."""
     at, last = int(ends[0]), int(ends[-1])
     while at < last:
         stop, reach = min(at + BLOCK_BYTES, last), at
         while stop < last:
             cuts = ends[(ends > reach) & (ends <= stop)]
-            gaps = np.flatnonzero(SEPARATORS[data[reach:stop]])
+            gaps = np.flatnonzero(separators[data[reach:stop]])
             if len(cuts) or len(gaps):
                 stop = max(int(cuts[-1]) if len(cuts) else 0, reach + int(gaps[-1]) + 1 if len(gaps) else 0)
                 break
@@ -67,20 +67,20 @@ def blocks(data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
         at = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: np.ndarray = SEPARATORS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of every text, and where each text's words begin.
 
-    Words are runs of bytes other than space and the controls 0x09 to 0x0D, with
-    A-Z as a-z.
+    Words are runs of bytes that are not ``separators`` (space and the controls
+    0x09 to 0x0D), with A-Z as a-z.
     """
     data, ends = text_bytes(texts)
     found, starts = [], []
     first = np.zeros(len(data) + 1, bool)
     first[ends[ends <= len(data)]] = True
-    for at, stop in blocks(data, ends):
+    for at, stop in blocks(data, ends, separators):
         part = data[at:stop]
         up, down = (UP, DOWN) if stop - at <= BLOCK_BYTES else power_tables(stop - at + 1)
-        word = ~SEPARATORS[part]
+        word = ~separators[part]
         begins = word & (first[at:stop] | np.concatenate([[True], ~word[:-1]]))
         finishes = word & np.concatenate([~word[1:] | first[at + 1 : stop], [True]])
         begin, finish = np.flatnonzero(begins), np.flatnonzero(finishes)
