@@ -5,7 +5,6 @@ import re
 
 from pyspark.sql import functions as F
 
-from treeblend.llm import source_mix
 from treeblend.llm.source_mix import mix, queued_documents, words_taken
 from treeblend.session import Workspace
 
@@ -38,8 +37,7 @@ def made_up(rng):
     return rows + odd + rows[:5] + [(705, "long " * 900, "b")]
 
 
-def test_sources_come_near_their_targets(spark, monkeypatch):
-    monkeypatch.setattr(source_mix, "PART_WORDS", 500)
+def test_sources_come_near_their_targets(spark):
     rows = made_up(random.Random(2))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("x")).withColumn("upto", F.lit(1))
     found = words_taken(docs, WEIGHT).collect()

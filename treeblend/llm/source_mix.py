@@ -21,7 +21,6 @@ from treeblend.sources.tables import read_table
 
 SEED = 42
 MOST_PASSES = 3
-PART_WORDS = 1 << 22
 SEPARATORS = " \t\n\x0b\x0c\r"
 
 
@@ -77,7 +76,7 @@ def queued_documents(docs: DataFrame, weight: str, space: Workspace) -> DataFram
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(SEED), "doc_id", "text").alias("draw")), "sizes"
     )
     targets = space.store(source_targets(sized, weight), "targets")
-    parts = F.ceil(F.col("source_size") / PART_WORDS)
+    parts = F.ceil(F.sqrt("source_size"))
     dealt = sized.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     dealt = dealt.withColumn("part", F.when(parts > 1, F.pmod("draw", parts)).otherwise(0))
     words = before("part", dealt.groupBy("source_no", "part").agg(F.sum("size").alias("words")), "source_no")
@@ -103,7 +102,7 @@ def mix(queued: DataFrame) -> DataFrame:
     """
     again = queued.where("upto is not null and target > 0").withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1))))
     finish = (F.col("upto") + F.col("pass") * F.col("source_size")) / F.col("target")
-    timed = again.withColumn("finish", finish).withColumn("stretch", F.floor(F.col("finish") * F.ceil(F.col("total") / PART_WORDS)))
+    timed = again.withColumn("finish", finish).withColumn("stretch", F.floor(F.col("finish") * F.ceil(F.sqrt("total"))))
     stretches = before("stretch", timed.groupBy("stretch").agg(F.sum("size").alias("words")))
     in_order = Window.partitionBy("stretch").orderBy("finish", "source_no", "pass", "upto").rowsBetween(Window.unboundedPreceding, 0)
     begins = F.col("words_before") + F.sum("size").over(in_order) - F.col("size")
