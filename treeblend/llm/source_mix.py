@@ -7,7 +7,7 @@ mix ends where the total is reached. A queue that runs out starts again, a set
 number of times.
 
 No source and no stretch of the mix is ever summed in one task: words are added up
-in parts of about PART_WORDS, and only the parts' sums meet in one place.
+in parts, about as many as a part has words, and only the parts' sums meet in one place.
 """
 
 from __future__ import annotations
