@@ -2,14 +2,14 @@
 
 import datetime
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from treeblend.operators import weights as W
-from treeblend.plans import registry
+from treeblend.plans import audits, registry
 from treeblend.sources import storage
 
-import numpy as np
-
 REGISTRY_SCHEMA = (
     "model_id string, model_name string, version int, trained_at timestamp, num_learners int, "
     "max_depth int, min_samples_leaf int, regularizer string, reg_weight double, label_index int, "
@@ -52,11 +52,13 @@ def test_every_family_gets_a_new_version(spark, scratch):
         test = storage.load_split(spark, f"{base}/prepared/rows", True)
         mean = train.agg(F.avg("label")).first()[0]
         baseline = test.agg(F.avg(F.pow(F.col("label") - mean, 2) / 2)).first()[0]
-        assert r.test_half_mse <= baseline * 1.01
+        assert r.test_half_mse <= baseline * 1.01 and abs(r.mean_half_mse - baseline) < 1e-9
+        spread = train.agg(F.var_pop("label") / 2).first()[0]
+        assert r.train_objective <= spread + {"alpha": 0.01, "beta": 0.05}[r.model_name]
     grown = spark.read.parquet(f"{scratch}/registry")
     assert grown.count() == 5
     newest = {r["model_name"]: r for r in grown.filter(F.col("version") >= 2).collect() if r["model_id"].startswith("mdl-")}
-    assert newest["alpha"]["regularizer"] == "L1" and newest["alpha"]["seed"] == 11
+    assert newest["alpha"]["regularizer"] == "l1" and newest["alpha"]["seed"] == 11
 
 
 def test_penalized_solutions_minimise_their_objectives():
@@ -72,3 +74,29 @@ def test_penalized_solutions_minimise_their_objectives():
             assert gram.half_mse(nearby) + W.penalty(nearby, reg, lam) >= best - 1e-9
     w1 = W.solve_penalized(gram, "l1", 0.2)
     assert w1[2] == 0.0
+
+
+@pytest.mark.parametrize("noise", [0.0, 1e-7, 1e-3, 0.5])
+def test_l1_weights_of_nearly_equal_trees_are_optimal(noise):
+    # Made-up outputs: 60 trees that all say nearly the same, some with the sign flipped.
+    rng = np.random.default_rng(6)
+    y = rng.normal(size=400) * 10 + 5
+    shared = 0.8 * y + rng.normal(size=400)
+    h = shared[:, None] * rng.choice([1.0, -1.0], 60) * rng.uniform(0.2, 1.0, 60) + noise * rng.normal(size=(400, 60))
+    gram = W.Gram(h.T @ h / 400, h.T @ y / 400, float(y @ y / 400), 400)
+    for lam in (1e-6, 0.01, 1.0, 50.0, 1e5):
+        w = W.solve_l1(gram, lam)
+        assert W.l1_gap(gram, w, lam) <= 1e-7 * gram.c
+        slope = gram.b - gram.G @ w
+        assert np.abs(slope).max() <= lam + 1e-4 and np.abs(slope - lam * np.sign(w))[w != 0].max(initial=0) < 1e-4
+    assert not W.solve_l1(gram, 1e5).any()
+
+
+def test_flagged_models_are_not_registered(spark):
+    t = datetime.datetime(2026, 1, 1)
+    row = spark.createDataFrame([("m", "alpha", 1, t, 2, 2, 1, "lasso", 1.0, 0, 0.2, 7, None)], REGISTRY_SCHEMA)
+    nodes = spark.createDataFrame([("m", 0, 0, 0)], "model_id string, learner_id int, node_id long, depth int")
+    weights = spark.createDataFrame([("m", 0, 1.0), ("m", 1, 1.0)], storage.WEIGHTS_SCHEMA)
+    scales = spark.createDataFrame([("m", j, 1.0) for j in range(8)], storage.SCALES_SCHEMA)
+    with pytest.raises(ValueError, match="bad_regularizer.*tree_count"):
+        audits.registered(row.limit(0), row, nodes, weights, scales)

@@ -297,12 +297,11 @@ def grams_by_key(matrix: DataFrame, key: str) -> dict:
     return out
 
 
-def solve_penalized(gram: Gram, regularizer: str | None = None, reg_weight: float = 0.0, max_iter: int = 20000, tol: float = 1e-10) -> np.ndarray:
-    """Weights minimising half-MSE plus ``penalty`` to convergence, from the Gram means.
+def solve_penalized(gram: Gram, regularizer: str | None = None, reg_weight: float = 0.0) -> np.ndarray:
+    """Weights minimising half-MSE plus ``penalty``, from the Gram means.
 
     No penalty: least squares. 'l2': the closed form (G + reg_weight I) w = b.
-    'l1': proximal gradient (soft thresholding) with step 1 / largest
-    eigenvalue of G, which decreases the objective at every step.
+    'l1': see ``solve_l1``.
     """
     reg = normalize_regularizer(regularizer)
     m = gram.G.shape[0]
@@ -310,14 +309,56 @@ def solve_penalized(gram: Gram, regularizer: str | None = None, reg_weight: floa
         return solve_exact(gram)
     if reg == "l2":
         return np.linalg.solve(gram.G + reg_weight * np.eye(m), gram.b)
-    top = float(np.max(np.linalg.eigvalsh(gram.G)))
-    if top <= 0.0:
-        return np.zeros(m)
-    eta = 1.0 / top
-    w = np.zeros(m)
-    for _ in range(max_iter):
-        new = _update(w, gram.G @ w - gram.b, eta, "l1", reg_weight)
-        if float(np.max(np.abs(new - w))) <= tol * max(float(np.max(np.abs(new))), 1.0):
-            return new
-        w = new
-    raise ValueError(f"the l1 weights did not settle within {max_iter} steps")
+    return solve_l1(gram, reg_weight)
+
+
+def solve_l1(gram: Gram, reg_weight: float, tolerance: float = 1e-6) -> np.ndarray:
+    """Weights minimising half-MSE plus reg_weight x sum |w|, by an active-set search.
+
+    Trees come in one at a time, the one whose error slope exceeds the penalty
+    most first. With the signs of the chosen weights fixed, the best weights solve
+    a linear system; a weight that would change its sign on the way there leaves at
+    zero. Every step lowers the objective, so no set of signs comes twice, and
+    nearly equal trees cost no more steps than others. The search ends when no
+    slope exceeds the penalty or rounding hides any gain. ``l1_gap`` must then prove
+    the objective to be within ``tolerance`` of the best one, relative to the loss
+    without any tree.
+    """
+    w, sign = np.zeros(len(gram.b)), np.zeros(len(gram.b))
+    before = np.inf
+    while (objective := gram.half_mse(w) + penalty(w, "l1", reg_weight)) < before:
+        before = objective
+        slope = gram.G @ w - gram.b
+        outside = np.where(sign == 0, np.abs(slope), 0.0)
+        if outside.max() <= reg_weight:
+            break
+        entering = int(outside.argmax())
+        sign[entering] = -np.sign(slope[entering])
+        while (chosen := np.flatnonzero(sign)).size:
+            target = np.linalg.lstsq(gram.G[np.ix_(chosen, chosen)], gram.b[chosen] - reg_weight * sign[chosen], rcond=1e-12)[0]
+            crossing = target * sign[chosen] < 0
+            if not crossing.any():
+                w[chosen] = target
+                break
+            now = w[chosen]
+            share = np.where(crossing, now / np.where(crossing, now - target, 1.0), np.inf)
+            w[chosen] = now + share.min() * (target - now)
+            leaving = chosen[share == share.min()]
+            w[leaving], sign[leaving] = 0.0, 0.0
+    gap = l1_gap(gram, w, reg_weight)
+    if gap > tolerance * gram.c / 2.0:
+        raise ArithmeticError(f"the l1 weights stayed up to {gap:.3g} above the lowest objective")
+    return w
+
+
+def l1_gap(gram: Gram, w: np.ndarray, reg_weight: float) -> float:
+    """An upper bound on how far the l1 objective at ``w`` lies above its minimum.
+
+    The residuals, shrunk until no tree's slope exceeds the penalty, give a lower
+    bound on the minimum (the dual objective).
+    """
+    slope = gram.b - gram.G @ w
+    squares = gram.c - 2.0 * float(w @ gram.b) + float(w @ gram.G @ w)
+    shrink = min(1.0, reg_weight / max(float(np.abs(slope).max()), np.finfo(float).tiny))
+    lower = shrink * (gram.c - float(w @ gram.b)) - 0.5 * shrink**2 * squares
+    return 0.5 * squares + reg_weight * float(np.abs(w).sum()) - lower

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from treeblend.operators import prepare as P
 from treeblend.operators import trees as T
 from treeblend.operators import weights as W
+from treeblend.plans import audits
 from treeblend.plans import ensemble as E
 from treeblend.plans import models as M
 from treeblend.plans.weights import matrix_half_mse
 from treeblend.session import scratch_path
 from treeblend.sources import storage, tables
 
-RESULT_SCHEMA = "model_name string, num_learners int, train_rows bigint, test_rows bigint, test_half_mse double"
+RESULT_SCHEMA = (
+    "model_name string, num_learners int, train_rows bigint, test_rows bigint, "
+    "train_objective double, test_half_mse double, mean_half_mse double"
+)
 
 
 @dataclass
@@ -38,7 +43,9 @@ class Retrained:
     num_learners: int
     train_rows: int
     test_rows: int
+    train_objective: float
     test_half_mse: float | None
+    mean_half_mse: float | None
     path: str
 
 
@@ -62,13 +69,14 @@ def retrain_family(spark: SparkSession, clean: DataFrame, settings, version: int
         seed=seed,
     )
     ens = E.fit_ensemble(prep.rows, num_learners, params, seed)
-    reg_weight = settings["reg_weight"]
-    w = W.solve_penalized(ens.gram, settings["regularizer"], 0.0 if reg_weight is None else float(reg_weight))
+    regularizer, reg_weight = settings["regularizer"], float(settings["reg_weight"] or 0.0)
+    w = W.solve_penalized(ens.gram, regularizer, reg_weight)
     nodes = ens.nodes.withColumn("model_id", F.lit(model_id))
     scales = P.scales_frame(spark, prep.scales).withColumn("model_id", F.lit(model_id))
     weights = E.weights_frame(spark, w).withColumn("model_id", F.lit(model_id))
     storage.save_model(scales, nodes, weights, f"{base}/model")
-    test_rows = prep.test.count()
+    mean = prep.train.agg(F.avg("label")).first()[0]
+    test_rows, mean_half_mse = prep.test.agg(F.count("*"), F.avg(F.pow(F.col("label") - mean, 2) / 2.0)).first()
     return Retrained(
         model_name=settings["model_name"],
         model_id=model_id,
@@ -76,7 +84,9 @@ def retrain_family(spark: SparkSession, clean: DataFrame, settings, version: int
         num_learners=num_learners,
         train_rows=ens.gram.n,
         test_rows=test_rows,
+        train_objective=ens.gram.half_mse(w) + W.penalty(w, regularizer, reg_weight),
         test_half_mse=matrix_half_mse(ens.test_matrix, w) if test_rows else None,
+        mean_half_mse=mean_half_mse,
         path=f"{base}/model",
     )
 
@@ -88,7 +98,8 @@ def retrain_all(spark: SparkSession, examples: DataFrame, registry: DataFrame, o
     independent, so the scheduler interleaves their stages and keeps the
     executors busy while one family is between levels. The new registry (old
     rows plus one new version per family, with the settings it was trained
-    with) is written to ``out``/registry.
+    with) is written to ``out``/registry, but not if a new model fails the checks
+    that every registered model has to pass.
     """
     clean = P.clean_examples(examples).select("row_id", "label", "features")
     newest = M.latest_versions(registry).select("model_name", "model_id", "version")
@@ -107,7 +118,11 @@ def retrain_all(spark: SparkSession, examples: DataFrame, registry: DataFrame, o
     fresh = carried.withColumn("model_id", F.col("new_id")).withColumn(
         "version", F.col("new_version").cast(registry.schema["version"].dataType)
     ).withColumn("trained_at", F.current_timestamp().cast(registry.schema["trained_at"].dataType))
-    grown = registry.unionByName(fresh.select(*registry.columns))
+    # Older rows spell the penalty in any case; the checks accept one spelling.
+    fresh = fresh.withColumn("regularizer", F.lower(F.trim("regularizer")))
+    saved = [storage.StoredModels(spark, r.path) for r in results]
+    nodes, weights, scales = (reduce(DataFrame.unionByName, [getattr(m, name) for m in saved]) for name in ("nodes", "weights", "scales"))
+    grown = audits.registered(registry, fresh, nodes, weights, scales)
     grown.write.mode("overwrite").parquet(f"{out.rstrip('/')}/registry")
     return results
 
@@ -116,7 +131,7 @@ def retrain_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Every model family retrained with its newest settings; one summary row per family."""
     out = scratch_path(spark, "retrained")
     results = retrain_all(spark, tables.examples(spark, folder), tables.models(spark, folder), out)
-    rows = [(r.model_name, r.num_learners, r.train_rows, r.test_rows, r.test_half_mse) for r in results]
+    rows = [(r.model_name, r.num_learners, r.train_rows, r.test_rows, r.train_objective, r.test_half_mse, r.mean_half_mse) for r in results]
     summary = spark.createDataFrame(rows, RESULT_SCHEMA)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
