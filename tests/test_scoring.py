@@ -90,13 +90,23 @@ def test_batch_walk_equals_expressions(spark):
     assert one == {k[0]: v for k, v in batch.items() if k[1] == "m1"}
 
 
-def test_route_by_joins_agrees(spark):
-    nodes, _, _, rows = tables(spark)
-    out = S.route_by_joins(rows, nodes, "m1", [2.0, 0.0], max_depth=2).collect()
-    got = {(r.row_id, r.learner_id): r.output for r in out}
-    for row_id, _, x in ROWS:
-        for learner, value in walk("m1", x).items():
-            assert got[(row_id, learner)] == value
+def test_models_too_large_to_pack_score_the_same(spark, monkeypatch):
+    nodes, weights, scales, rows = tables(spark)
+    # Made-up odd rows and a tree that lacks a child.
+    odd = [("n", 1.0, None), ("nan", 1.0, [float("nan"), 1.0]), ("tie", 1.0, [1.0, 1.0]), ("tie", 2.0, [1.0, 1.0]), (None, None, [None, 9.0])]
+    rows = rows.unionByName(spark.createDataFrame(odd, "row_id string, label double, features array<double>"))
+    lacking = spark.createDataFrame([("m2", 1, 0, 0, 0, 0.5, 1, 2, 4.0, 2), ("m2", 1, 2, 1, None, None, None, None, 6.0, 1)], storage.NODES_SCHEMA)
+    nodes, weights = nodes.unionByName(lacking), weights.unionByName(spark.createDataFrame([("m2", 1, 0.3)], storage.WEIGHTS_SCHEMA))
+
+    def results():
+        scored = S.score_saved(rows, ["m1", "m2"], nodes, scales, weights, width=2)
+        matrix = S.matrix_of_saved(rows, "m2", nodes, scales, width=2)
+        return scored.columns, sorted(map(str, scored.collect())), sorted(map(str, matrix.collect()))
+
+    packed = results()
+    assert len(packed[1]) == 18
+    monkeypatch.setattr(S, "MAX_PACKED_NODES", 3)
+    assert results() == packed
 
 
 def test_packing_refuses_oversized_models(spark, monkeypatch):

@@ -4,9 +4,9 @@ Models are packed into a small table with one row per model: its scales and
 its trees as parallel node arrays (see ``treeblend.functions.trees``). Rows
 meet their model through a broadcast hash join on the model's position, so
 the big side is never shuffled and every task routes its rows through the
-trees in the JVM. The packed table's size is checked first: packing refuses
-more than ``MAX_PACKED_NODES`` nodes, and ``route_by_joins`` handles such
-models with one shuffle join per tree level instead.
+trees in the JVM. The packed table's size is checked first: models of more than
+``MAX_PACKED_NODES`` nodes are never packed but meet the rows in one join per
+tree level (``score_saved`` and ``matrix_of_saved`` choose).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from treeblend.functions.trees import blend_output, leaf_position, tree_outputs
 from treeblend.functions.values import scaled
 from treeblend.operators import forest
+from treeblend.operators.tree_joins import outputs_by_joins
 
 MAX_PACKED_NODES = 2_000_000
 
@@ -78,7 +79,7 @@ def pack_models(model_ids: list[str], nodes: DataFrame, scales: DataFrame, weigh
     wanted = nodes.sparkSession.createDataFrame([(m, i) for i, m in enumerate(model_ids)], "model_id string, model_pos int")
     node_count = nodes.join(F.broadcast(wanted), "model_id", "left_semi").count()
     if node_count > MAX_PACKED_NODES:
-        raise ValueError(f"{node_count} tree nodes exceed the packing limit; score with route_by_joins")
+        raise ValueError(f"{node_count} tree nodes exceed the packing limit; use score_saved or matrix_of_saved")
     sel_nodes = nodes.join(F.broadcast(wanted), "model_id", "left_semi")
     trees = pack_trees(sel_nodes, weights)
     tree = F.struct("learner_id", F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"), "steps", "feat", "thr", "left", "right", "value", "ids")
@@ -169,31 +170,31 @@ def leaf_hits(rows: DataFrame, packed: DataFrame, features: str = "features", ke
     return joined.select(*keep, F.explode(hit).alias("h")).select(*keep, "h.learner_id", "h.node_id")
 
 
-def route_by_joins(rows: DataFrame, nodes: DataFrame, model_id: str, scales: list[float], max_depth: int) -> DataFrame:
-    """Tree outputs for very large trees, one join per level; never packs trees.
+def fits_in_memory(nodes: DataFrame, model_ids: list[str]) -> bool:
+    """Whether the models' trees can be packed and sent to every executor."""
+    return nodes.where(F.col("model_id").isin(model_ids)).count() <= MAX_PACKED_NODES
 
-    ``rows`` has row_id and features. Returns (row_id, learner_id, output).
-    Each step joins (learner_id, node_id) to the node table by a shuffle join,
-    so neither side has to fit in memory.
-    """
-    from treeblend.functions.values import scales_literal
 
-    tree = nodes.filter(F.col("model_id") == model_id).select(
-        "learner_id", "node_id", "feature_idx", "threshold", "left_id", "right_id", "value"
-    )
-    learner_ids = sorted(r["learner_id"] for r in tree.select("learner_id").distinct().collect())
-    x = scaled(F.col("features"), scales_literal(scales))
-    ids = F.array(*[F.lit(int(i)) for i in learner_ids])
-    cur = rows.select("row_id", x.alias("features"), F.explode(ids).alias("learner_id")).withColumn(
-        "node_id", F.lit(0).cast("bigint")
+def score_saved(rows: DataFrame, model_ids: list[str], nodes: DataFrame, scales: DataFrame, weights: DataFrame, width: int = 8) -> DataFrame:
+    """``rows`` once per saved model, with model_id and prediction, for models of any size.
+
+    Models that fit in memory are packed; others meet the rows in one join per
+    level. Both add weight x output in learner order, so they agree to the bit.
+    """
+    if fits_in_memory(nodes, model_ids):
+        return score_with_models(rows, pack_models(model_ids, nodes, scales, weights, width))
+    placed = outputs_by_joins(rows, nodes.where(F.col("model_id").isin(model_ids)), scales, width)
+    weight = F.map_from_entries(F.collect_list(F.struct("learner_id", "weight"))).alias("weight")
+    known = placed.join(weights.groupBy("model_id").agg(weight), "model_id", "left")
+    total = F.aggregate(
+        "outputs", F.lit(0.0), lambda acc, o: acc + F.coalesce(F.try_element_at("weight", o["learner_id"]), F.lit(0.0)) * o["value"]
     )
-    for _ in range(max_depth):
-        step = cur.join(tree, ["learner_id", "node_id"])
-        nxt = (
-            F.when(F.col("left_id").isNull() & F.col("right_id").isNull(), F.col("node_id"))
-            .when(F.col("features")[F.col("feature_idx")] <= F.col("threshold"), F.coalesce("left_id", "node_id"))
-            .otherwise(F.coalesce("right_id", "node_id"))
-        )
-        cur = step.select("row_id", "learner_id", nxt.alias("node_id"), "features")
-    out = cur.join(tree.select("learner_id", "node_id", "value"), ["learner_id", "node_id"])
-    return out.select("row_id", "learner_id", F.col("value").alias("output"))
+    return known.select(*rows.columns, "model_id", total.alias("prediction"))
+
+
+def matrix_of_saved(rows: DataFrame, model_id: str, nodes: DataFrame, scales: DataFrame, width: int = 8) -> DataFrame:
+    """``rows`` with ``preds``: every tree's output of one saved model of any size, in learner order."""
+    if fits_in_memory(nodes, [model_id]):
+        return prediction_matrix(rows, pack_models([model_id], nodes, scales, None, width))
+    placed = outputs_by_joins(rows, nodes.where(F.col("model_id") == model_id), scales, width)
+    return placed.select(*rows.columns, F.col("outputs.value").alias("preds"))

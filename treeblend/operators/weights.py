@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import sys
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -362,3 +363,55 @@ def l1_gap(gram: Gram, w: np.ndarray, reg_weight: float) -> float:
     shrink = min(1.0, reg_weight / max(float(np.abs(slope).max()), np.finfo(float).tiny))
     lower = shrink * (gram.c - float(w @ gram.b)) - 0.5 * shrink**2 * squares
     return 0.5 * squares + reg_weight * float(np.abs(w).sum()) - lower
+
+
+@dataclass
+class BlendOptions:
+    """How blend weights are fitted.
+
+    solver: 'exact' for the weights of lowest loss plus penalty, 'sgd' for gradient
+        descent with the settings below.
+    regularizer: None, 'l1' or 'l2'; without one, reg_weight has no effect.
+    batch_fraction: the share of rows drawn for each step; 1 uses all of them.
+    tol: descent stops once a step changes the weights by less; 0 runs every step.
+    """
+
+    solver: str = "exact"
+    regularizer: str | None = None
+    reg_weight: float = 1.0
+    niters: int = 100
+    step_size: float = 1.0
+    batch_fraction: float = 1.0
+    tol: float = 0.001
+    seed: int = 42
+
+
+def fit_prefixes(matrix: DataFrame, num_trees: int, sizes: list[int], options: BlendOptions) -> dict[int, tuple[np.ndarray, float]]:
+    """For each k of ``sizes``: the weights of the first k trees and their half-MSE on the matrix.
+
+    Statistics are gathered once for all sizes. Warns where gradient descent ends
+    above the loss it began with.
+    """
+    if options.solver not in ("exact", "sgd"):
+        raise ValueError(f"unknown solver {options.solver!r}; use 'exact' or 'sgd'")
+    if not 0 < options.batch_fraction <= 1:
+        raise ValueError("batch_fraction must be above 0 and at most 1")
+    gram = collect_gram(matrix, num_trees)
+    descent = {"niters": options.niters, "step_size": options.step_size, "regularizer": options.regularizer, "reg_weight": options.reg_weight, "tol": options.tol}
+    batches = None
+    if options.solver == "sgd" and options.batch_fraction < 1:
+        batches = batch_grams(matrix, num_trees, options.niters, options.batch_fraction, options.seed)
+    fitted = {}
+    for k in sizes:
+        part = gram.prefix(k)
+        if options.solver == "exact":
+            w = solve_penalized(part, options.regularizer, options.reg_weight)
+        elif batches is None:
+            w = sgd_full_batch(part, **descent)[0]
+        else:
+            w = sgd_mini_batch(batches, num_trees, k=k, **descent)[0]
+        loss = part.half_mse(w)
+        if options.solver == "sgd" and loss > part.c / 2.0:
+            warnings.warn(f"gradient descent on {k} trees diverged: half-MSE {loss:.3g} after starting at {part.c / 2.0:.3g}; lower step_size", stacklevel=2)
+        fitted[k] = (w, loss)
+    return fitted

@@ -59,6 +59,18 @@ def bundle_for(spark: SparkSession, folder: str, model_ids: list[str], with_weig
     return S.pack_models(model_ids, m.nodes, m.scales, m.weights if with_weights else None, NUM_FEATURES)
 
 
+def scored_by(spark: SparkSession, folder: str, rows: DataFrame, model_ids: list[str]) -> DataFrame:
+    """``rows`` (with features) once per registered model of ``model_ids``, with model_id and prediction."""
+    m = tables.ModelTables(spark, folder)
+    return S.score_saved(rows, model_ids, m.nodes, m.scales, m.weights, NUM_FEATURES)
+
+
+def outputs_by(spark: SparkSession, folder: str, rows: DataFrame, model_id: str) -> DataFrame:
+    """``rows`` (with features) with ``preds``, every tree's output of one registered model."""
+    m = tables.ModelTables(spark, folder)
+    return S.matrix_of_saved(rows, model_id, m.nodes, m.scales, NUM_FEATURES)
+
+
 def scale_features(spark: SparkSession, folder: str, model_name: str = "price-blend") -> DataFrame:
     """Clean examples scaled by the saved maxima of the newest ``model_name``."""
     model_id = latest_model_id(spark, folder, model_name)
@@ -76,7 +88,7 @@ def score_examples(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or scratch_path(spark, "scores")
     ids = [r["model_id"] for r in tables.models(spark, folder).select("model_id").orderBy("model_id").collect()]
     rows = P.scorable_examples(tables.examples(spark, folder)).select("row_id", "label", "features")
-    scored = S.score_with_models(rows, bundle_for(spark, folder, ids))
+    scored = scored_by(spark, folder, rows, ids)
     result = scored.select("row_id", "model_id", "label", "prediction")
     result.write.mode("overwrite").partitionBy("model_id").parquet(out)
     return spark.read.parquet(out).select("row_id", "model_id", "label", "prediction")
@@ -86,7 +98,7 @@ def predict(spark: SparkSession, folder: str, model_name: str = "claims-cost") -
     """Scorable examples scored with the saved trees and weights of the newest ``model_name``."""
     model_id = latest_model_id(spark, folder, model_name)
     rows = P.scorable_examples(tables.examples(spark, folder)).select("row_id", "label", "features")
-    return S.predict_one(rows, bundle_for(spark, folder, [model_id])).select("row_id", "label", "prediction")
+    return scored_by(spark, folder, rows, [model_id]).select("row_id", "label", "prediction")
 
 
 def half_mse_of(scored: DataFrame) -> DataFrame:
@@ -128,8 +140,7 @@ def ensemble_table(spark: SparkSession, folder: str) -> DataFrame:
 def saved_prediction_matrix(spark: SparkSession, folder: str, model_id: str) -> DataFrame:
     """Clean examples with the true label and every tree output of one saved model."""
     rows = P.clean_examples(tables.examples(spark, folder)).select("row_id", "label", "features")
-    bundle = bundle_for(spark, folder, [model_id], with_weights=False)
-    return S.prediction_matrix(rows, bundle).select("row_id", "label", "preds")
+    return outputs_by(spark, folder, rows, model_id).select("row_id", "label", "preds")
 
 
 def prediction_matrix(spark: SparkSession, folder: str, model_name: str = "sensor-drift") -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from treeblend.functions import lines as L
 from treeblend.operators import lines as OL
-from treeblend.operators import scoring as SC
 from treeblend.plans import models as M
 from treeblend.session import scratch_path
 from treeblend.sources import tables
@@ -69,7 +68,7 @@ def _scored_current(spark: SparkSession, folder: str, out: str | None = None) ->
     """Good current lines scored by the newest model of each name."""
     names, ids = _latest_models(spark, folder)
     good = OL.good_examples(ingested(spark, folder, out).current())
-    scored = SC.score_with_models(good, M.bundle_for(spark, folder, ids))
+    scored = M.scored_by(spark, folder, good, ids)
     name_of = spark.createDataFrame(list(zip(ids, names)), "model_id string, model_name string")
     return scored.join(F.broadcast(name_of), "model_id")
 

@@ -111,6 +111,17 @@ class Workspace:
         self.tables += [(chosen, f"{path}/{flag}=true"), (other, f"{path}/{flag}=false")]
         return chosen, other
 
+    def store_parts(self, df: DataFrame, column: str, name: str) -> list[tuple]:
+        """Stores ``df`` in one pass, one folder for each value of ``column``; returns (value, rows) of each."""
+        self.written += 1
+        path = f"{self.folder}/{self.written}-{name}"
+        df.write.partitionBy(column).parquet(path)
+        values = [r[0] for r in self.spark.read.parquet(path).select(column).distinct().collect()]
+        schema = df.drop(column).schema
+        parts = [(v, self.spark.read.schema(schema).parquet(f"{path}/{column}={v}")) for v in values]
+        self.tables += [(part, f"{path}/{column}={v}") for v, part in parts]
+        return parts
+
     def discard(self, *stored: DataFrame) -> None:
         jvm = self.spark.sparkContext._jvm
         for path in [path for table, path in self.tables if any(table is df for df in stored)]:
