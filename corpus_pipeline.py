@@ -18,7 +18,7 @@ from treeblend.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in which no language can be recognised."""
+    """Drops documents without a main language and names the language of those that lack one."""
     return with_known_language(docs, docs)
 
 
@@ -38,7 +38,7 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the documents that are left."""
+    """Encodes the documents that are left, and decodes them again to prove that nothing is lost."""
     return piece_ids(docs, tokenizer_file("piece_bpe_32k.model"))
 
 

@@ -95,6 +95,15 @@ def test_token_shards_round_trip(spark, scratch):
         start += len(ids)
 
 
+def test_long_documents_with_equal_or_null_ids_stay_apart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(wavelet_tokens, "SHARD_TOKENS", 50)
+    rows = [(5, "one two " * 40), (5, "three four " * 60), (None, "x"), (None, "y " * 70), (6, "z")]
+    wavelet_tokens.write_token_shards(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file("byte_bpe_50k.json"), f"{scratch}/shards")
+    found = wavelet_tokens.token_positions(spark, f"{scratch}/shards").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == [None, None, 5, 5, 6]
+    assert [r["start"] for r in found] == [0, *np.cumsum([r["n_tokens"] for r in found])[:-1].tolist()]
+
+
 def test_wavelet_rank_and_select():
     tokens = np.random.default_rng(1).integers(0, 90, 3000).astype(np.uint16)
     tokens[5] = 65535

@@ -21,11 +21,12 @@ SPACE_RUN = r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{
 class ChunkEncoder:
     """Remembers the ids of chunks, at most KNOWN_CHUNKS of them at a time.
 
-    ``encode_chunks`` maps a list of distinct strings to their id arrays, and
-    ``encode_text`` encodes one whole text whose white space needs its context.
+    ``encode_chunks`` maps a list of distinct strings to their ids, one after the
+    other, and the number of ids of each; ``encode_text`` encodes one whole text
+    whose white space needs its context.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[np.ndarray]], encode_text: Callable[[str], np.ndarray], whole: str = SPACE_RUN):
+    def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], encode_text: Callable[[str], np.ndarray], whole: str = SPACE_RUN):
         self.encode_chunks, self.encode_text, self.whole = encode_chunks, encode_text, whole
         self.forget()
 
@@ -37,8 +38,7 @@ class ChunkEncoder:
         self.used = 0
 
     def learn(self, chunks: list[str]) -> None:
-        encoded = self.encode_chunks(chunks)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids, lengths = self.encode_chunks(chunks)
         first, total = len(self.known), int(lengths.sum())
         while first + len(chunks) > len(self.lengths):
             self.lengths, self.starts = (np.concatenate([x, np.zeros_like(x)]) for x in (self.lengths, self.starts))
@@ -46,8 +46,7 @@ class ChunkEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.lengths[first : first + len(chunks)] = lengths
         self.starts[first : first + len(chunks)] = self.used + np.cumsum(lengths) - lengths
-        if total:
-            self.ids[self.used : self.used + total] = np.concatenate(encoded)
+        self.ids[self.used : self.used + total] = ids
         self.used += total
         self.known.update(zip(chunks, range(first, first + len(chunks))))
 
@@ -68,10 +67,11 @@ class ChunkEncoder:
         chunks = [" " + w for w in words] + [words[k] for k in distinct.tolist()]
         if len(self.known) > KNOWN_CHUNKS:
             self.forget()
-        known = self.known
-        if new := list(dict.fromkeys(c for c in chunks if c not in known)):
-            self.learn(new)
-        table = np.fromiter((known[c] for c in chunks), np.int64, len(chunks))
+        places = list(map(self.known.get, chunks))
+        if None in places:
+            self.learn(list(dict.fromkeys(c for c, place in zip(chunks, places) if place is None)))
+            places = list(map(self.known.get, chunks))
+        table = np.array(places, np.int64)
         ids, ends = self.gathered(table[codes] if len(codes) else codes, np.concatenate([begins, [len(codes)]]))
         whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
         if not len(whole):

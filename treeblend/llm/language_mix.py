@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ FIRST_ROUNDS, ROUNDS = 4, 16
 PENALTY = 6.0
 BLOCK_CHARS = 1 << 20
 UNKNOWN = "und"
+LEAST_SHARE = 0.5
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,10 +36,22 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which no language can be recognised."""
-    found = language_mixtures(docs.select("doc_id", "text"), fit_languages(labelled))
-    unknown = found.where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("unknown_id")).distinct()
-    return docs.join(unknown, docs["doc_id"] == unknown["unknown_id"], "left_anti")
+    """``docs`` without the documents that have no main language; a missing lang is filled in.
+
+    The main language must make up LEAST_SHARE of a document. Documents without
+    letters have none, and so has every document if no row of ``labelled`` has a lang.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_languages(labelled))
+    return docs.mapInArrow(lambda b: with_main_language(b, shared.value), docs.schema)
+
+
+def with_main_language(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text")], ["doc_id", "text"])
+        for found in mixtures(iter([texts]), model):
+            known = pc.and_(pc.not_equal(found["lang_pred"], UNKNOWN), pc.greater_equal(found["score"], LEAST_SHARE))
+            columns = [pc.coalesce(c, found["lang_pred"]) if name == "lang" else c for name, c in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(known)
 
 
 class LanguageModel:

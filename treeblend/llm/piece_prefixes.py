@@ -27,6 +27,7 @@ from treeblend.sources.tables import read_table
 
 SPACE = "▁"
 KNOWN_PAIRS = 500_000
+ROWS_AT_ONCE = 2048
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
@@ -45,34 +46,37 @@ def piece_digests(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def piece_ids(docs: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, ids) for each row of ``docs``; a null or empty text has no ids."""
+    """(doc_id, ids, decoded_sha256) for each row of ``docs``; a null or empty text has no ids.
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, ends = shared_encoder(model_file).encode(batch.column(1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc_id", "ids"])
+    The digest is that of the text that the ids decode to.
+    """
+    return docs.select("doc_id", "text").mapInArrow(lambda b: id_lists(b, model_file), "doc_id long, ids array<int>, decoded_sha256 string")
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
-
-def digests(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
-    model, step = shared_model(model_file), 2048
+def encoded(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]]:
+    """Parts of the batches: doc_ids, the ids of all texts, where each text's begin and the last one's end, and digests of what they decode to."""
+    model = shared_model(model_file)
     for batch in batches:
-        counts, id_hashes, text_hashes = [], [], []
-        for at in range(0, batch.num_rows, step):
-            ids, ends = shared_encoder(model_file).encode(batch.column(1).slice(at, step))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids).cast(pa.string()))
-            counts += np.diff(ends).tolist()
-            id_hashes += [hashlib.sha256(x.encode()).hexdigest() for x in pc.binary_join(lists, ",").to_pylist()]
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            ids, ends = shared_encoder(model_file).encode(part.column(1))
             bounds = ends.tolist()
-            text_hashes += [
-                hashlib.sha256(model.decode(ids[a:b].tolist()).encode()).hexdigest() if a < b else hashlib.sha256(b"").hexdigest()
-                for a, b in zip(bounds[:-1], bounds[1:])
-            ]
+            texts = (model.decode(ids[a:b].tolist()) if a < b else "" for a, b in zip(bounds[:-1], bounds[1:]))
+            yield part.column(0), ids, ends, pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
+
+
+def id_lists(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    for docs, ids, ends, decoded in encoded(batches, model_file):
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        yield pa.RecordBatch.from_arrays([docs, lists, decoded], ["doc_id", "ids", "decoded_sha256"])
+
+
+def digests(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    for docs, ids, ends, decoded in encoded(batches, model_file):
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids).cast(pa.string()))
+        hashes = [hashlib.sha256(x.encode()).hexdigest() for x in pc.binary_join(lists, ",").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_hashes, pa.string()), pa.array(text_hashes, pa.string())],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            [docs, pa.array(np.diff(ends), pa.int64()), pa.array(hashes, pa.string()), decoded], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
         )
 
 
@@ -89,7 +93,14 @@ def shared_encoder(model_file: str) -> ChunkEncoder:
     def encode(text: str) -> list[int]:
         return table.encode((SPACE + text).replace(" ", SPACE)) if text else []
 
-    return ChunkEncoder(lambda chunks: [encode(c.removeprefix(" ")) if c != " " else [] for c in chunks], encode, whole=f"^ |  | $|{SPACE}")
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = [], []
+        for c in chunks:
+            ids += encode(c.removeprefix(" "))
+            ends.append(len(ids))
+        return np.array(ids, np.uint16), np.diff(np.array(ends, np.int64), prepend=0)
+
+    return ChunkEncoder(encode_chunks, encode, whole=f"^ |  | $|{SPACE}")
 
 
 class PrefixTable:

@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -32,7 +33,7 @@ RANK_BITS = 512
 SHARD_TOKENS = 1 << 20
 END = 0
 SHARDS = (
-    "first_doc long, doc_ids array<long>, ends array<long>, n_tokens long, "
+    "shard long, doc_ids array<long>, ends array<long>, n_tokens long, "
     "zeros array<long>, planes array<binary>, ranks array<binary>"
 )
 
@@ -132,7 +133,8 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     Each document's ids end with id 0; a null or empty text has only that one. A
     shard closes at the first document that brings it to a million ids, so a
-    longer document fills one alone.
+    longer document fills one alone. Rows with equal ids stay documents of their
+    own, in any order, and those with a null id come first.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(lambda b: packed_shards(b, tokenizer), SHARDS).write.parquet(path)
@@ -141,18 +143,18 @@ def write_token_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
 def token_positions(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32) of every stored document; start counts the ids of all documents before it."""
     shards = spark.read.schema(SHARDS).parquet(path)
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("first_doc", "n_tokens").select(
-        F.col("first_doc").alias("shard"), F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start")
-    )
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shard_start"))
     read = shards.mapInArrow(document_sums, "shard long, doc_id long, offset long, n_tokens long, ids_crc32 long")
-    return read.join(starts, read["shard"].eqNullSafe(starts["shard"])).select(
+    return read.join(starts, "shard").select(
         "doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )
 
 
 def packed_shards(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
     docs, lengths, parts, total = [], [], [], 0
+    # Partitions hold ascending ranges of documents, so these numbers put all shards in order.
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
         for at in range(0, batch.num_rows, 2048):
             part = batch.slice(at, 2048)
@@ -165,17 +167,18 @@ def packed_shards(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator
                 total += lengths[-1]
                 if total >= SHARD_TOKENS:
                     stop = bounds[k + 1] + k + 1
-                    yield shard(docs, lengths, [*parts, ids[begin:stop]])
+                    yield shard(number, docs, lengths, [*parts, ids[begin:stop]])
+                    number += 1
                     docs, lengths, parts, total, begin = [], [], [], 0, stop
             parts.append(ids[begin:])
     if docs:
-        yield shard(docs, lengths, parts)
+        yield shard(number, docs, lengths, parts)
 
 
-def shard(docs: list[int], lengths: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
+def shard(number: int, docs: list[int], lengths: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
     matrix = WaveletMatrix.of(np.concatenate(parts))
     row = {
-        "first_doc": docs[0], "doc_ids": docs, "ends": np.cumsum(lengths).tolist(), "n_tokens": matrix.size, "zeros": matrix.zeros,
+        "shard": number, "doc_ids": docs, "ends": np.cumsum(lengths).tolist(), "n_tokens": matrix.size, "zeros": matrix.zeros,
         "planes": [p.tobytes() for p in matrix.planes], "ranks": [r.tobytes() for r in matrix.ranks],
     }
     binaries = pa.list_(pa.binary())
@@ -191,7 +194,7 @@ def document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ends = row["ends"]
             starts = [0, *ends[:-1]]
             columns = [
-                [row["first_doc"]] * len(ends), row["doc_ids"], starts, [b - a for a, b in zip(starts, ends)],
+                [row["shard"]] * len(ends), row["doc_ids"], starts, [b - a for a, b in zip(starts, ends)],
                 [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)],
             ]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["shard", "doc_id", "offset", "n_tokens", "ids_crc32"])
@@ -213,18 +216,20 @@ def shared_encoder(tokenizer: str) -> ChunkEncoder:
     def encode_text(text: str) -> list[int]:
         return model.encode(text, add_special_tokens=False).ids
 
-    def encode_chunks(chunks: list[str]) -> list[np.ndarray]:
-        found: list[np.ndarray] = [np.zeros(0, np.uint16)] * len(chunks)
-        spaced = [k for k, c in enumerate(chunks) if c[:1] == " " and len(c) > 1]
-        for at in range(0, len(spaced), 1000):
-            group = spaced[at : at + 1000]
-            ids = np.array(encode_text("".join(chunks[k] for k in group)), np.uint16)
-            ends = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(chunks[k].encode()) for k in group])) + 1
-            for k, part in zip(group, np.split(ids, ends[:-1])):
-                found[k] = part
-        for k, c in enumerate(chunks):
-            if c and c[0] != " ":
-                found[k] = np.array(encode_text(c), np.uint16)
-        return found
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joined = np.fromiter((c[:1] == " " and len(c) > 1 for c in chunks), bool, len(chunks))
+        parts, counts = [], np.zeros(len(chunks), np.int64)
+        # Runs of chunks that begin with a space are encoded as one text, the others one by one.
+        borders = [0, *(np.flatnonzero(np.diff(joined)) + 1).tolist(), len(chunks)]
+        for begin, end in zip(borders[:-1], borders[1:]):
+            for at in range(begin, end, 1000 if joined[begin] else 1):
+                group = chunks[at : min(end, at + 1000)] if joined[begin] else chunks[at : at + 1]
+                text = "".join(group)
+                ids = np.array(encode_text(text) if text != " " else [], np.uint16)
+                upto = np.cumsum(sizes[ids])
+                ends = np.cumsum([len(c.encode()) for c in group]) if not text.isascii() else np.cumsum(list(map(len, group)))
+                counts[at : at + len(group)] = np.diff(np.searchsorted(upto, ends, side="right"), prepend=0) if len(group) > 1 else len(ids)
+                parts.append(ids)
+        return np.concatenate(parts) if parts else np.zeros(0, np.uint16), counts
 
     return ChunkEncoder(encode_chunks, encode_text, whole=f"^ |{SPACE_RUN}|{special}" if special else f"^ |{SPACE_RUN}")
