@@ -32,6 +32,7 @@ BITS = 16
 RANK_BITS = 512
 SHARD_TOKENS = 1 << 20
 END = 0
+KNOWN_WORDS = 50_000
 SHARDS = (
     "shard long, doc_ids array<long>, ends array<long>, n_tokens long, "
     "zeros array<long>, planes array<binary>, ranks array<binary>"
@@ -225,11 +226,11 @@ def shared_encoder(tokenizer: str) -> ChunkEncoder:
             for at in range(begin, end, 1000 if joined[begin] else 1):
                 group = chunks[at : min(end, at + 1000)] if joined[begin] else chunks[at : at + 1]
                 text = "".join(group)
-                ids = np.array(encode_text(text) if text != " " else [], np.uint16)
+                ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids if text != " " else [], np.uint16)
                 upto = np.cumsum(sizes[ids])
                 ends = np.cumsum([len(c.encode()) for c in group]) if not text.isascii() else np.cumsum(list(map(len, group)))
                 counts[at : at + len(group)] = np.diff(np.searchsorted(upto, ends, side="right"), prepend=0) if len(group) > 1 else len(ids)
                 parts.append(ids)
         return np.concatenate(parts) if parts else np.zeros(0, np.uint16), counts
 
-    return ChunkEncoder(encode_chunks, encode_text, whole=f"^ |{SPACE_RUN}|{special}" if special else f"^ |{SPACE_RUN}")
+    return ChunkEncoder(encode_chunks, encode_text, f"^ |{SPACE_RUN}|{special}" if special else f"^ |{SPACE_RUN}", KNOWN_WORDS)
