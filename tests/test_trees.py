@@ -113,6 +113,12 @@ def assert_same(got, want, strict=True):
             assert r.threshold == pytest.approx(thr, rel=1e-12)
 
 
+@pytest.fixture(autouse=True, params=[0, 45, 1_000_000])
+def subtree_values(request, monkeypatch):
+    """Grows every tree level by level, with subtrees finished from 15 rows of 3 values on, and whole in one task."""
+    monkeypatch.setattr(T, "SUBTREE_VALUES", request.param)
+
+
 @pytest.fixture(scope="module")
 def data():
     rng = np.random.default_rng(7)

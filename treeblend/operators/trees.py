@@ -11,6 +11,9 @@ All learners' trees grow together, one level per pass over the data:
 4. rows move to the chosen child through a join with the level's nodes; rows
    at a leaf are set aside with its value.
 
+A node that few rows reach leaves this scheme: its subtree is grown in one task
+(``operators.subtrees``), so deep trees need no pass over the data per level.
+
 Each level's rows and nodes are written as Parquet under the shared
 checkpoint folder and read back, so a lost executor recomputes at most one
 level, and each level's plan starts from files of known size. Rows that have
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from treeblend.functions.draws import keyed_uniform
+from treeblend.operators.subtrees import finished_subtrees
 from treeblend.session import Workspace
 
 NODE_COLUMNS = [
@@ -45,6 +49,9 @@ NODE_COLUMNS = [
     "n",
 ]
 
+PLACED_NODE = ["learner_id", "path", "place", "depth", "feature_idx", "threshold", "value", "n"]
+SUBTREE_VALUES = 1_000_000
+
 CANDIDATE_GROUP = ["learner_id", "node_id", "feature_idx"]
 
 
@@ -272,12 +279,27 @@ def grow_and_place(learner_rows: DataFrame, params: TreeParams, width: int, keep
         *keep,
     )
     space, candidates = (Workspace(learner_rows.sparkSession, name) for name in ("trees", "tree-candidates"))
-    rows = space.store(spread(start), "rows")
+    stored = rows = space.store(spread(start), "rows")
+    # Where each node of the level stands: its left and right turns from the root.
+    paths = rows.select("learner_id", "node_id").distinct().withColumn("path", F.lit(""))
+    # Drawn features and given cut points are chosen level by level, in every node.
+    few = SUBTREE_VALUES // width if params.cuts is None and params.max_features in (None, width) else 0
     levels: list[DataFrame] = []
     placed: list[DataFrame] = []
     depth = 0
     while True:
         at_limit = params.max_depth is not None and depth >= params.max_depth
+        if few and not at_limit:
+            sizes = space.store(rows.groupBy("learner_id", "node_id").agg(F.count("*").alias("rows")).join(paths, ["learner_id", "node_id"]), "sizes")
+            small = sizes.where(F.col("rows") <= few).drop("rows").withColumn("depth", F.lit(depth))
+            if not small.isEmpty():
+                grown = finished_subtrees(rows.join(small, ["learner_id", "node_id"]), keep, params.max_depth, params.min_samples_leaf, params.min_samples_split)
+                nodes, done = space.store_split(grown, "is_node", "subtrees")
+                levels.append(nodes.select(*PLACED_NODE))
+                placed.append(done.select(*keep, "learner_id", "value"))
+                if sizes.where(F.col("rows") > few).isEmpty():
+                    break
+                rows = rows.join(small.select("learner_id", "node_id"), ["learner_id", "node_id"], "left_anti")
         decided = _level_decisions(rows.filter(F.col("target").isNotNull()), params, width, at_limit, candidates)
         by_learner = Window.partitionBy("learner_id")
         ordered = by_learner.orderBy("node_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -286,9 +308,11 @@ def grow_and_place(learner_rows: DataFrame, params: TreeParams, width: int, keep
         rank = F.sum(F.when(is_split, 1).otherwise(0)).over(ordered) - 1
         left = F.when(is_split, base + 2 * rank)
         level = space.store(
-            decided.select(
+            decided.join(paths, ["learner_id", "node_id"]).select(
                 "learner_id",
                 "node_id",
+                "path",
+                F.lit(0).alias("place"),
                 F.lit(depth).alias("depth"),
                 "feature_idx",
                 "threshold",
@@ -299,9 +323,9 @@ def grow_and_place(learner_rows: DataFrame, params: TreeParams, width: int, keep
             ),
             "nodes",
         )
-        levels.append(level)
+        levels.append(level.select(*PLACED_NODE))
         candidates.clear()
-        met = rows.drop("value").join(level.drop("depth", "n"), ["learner_id", "node_id"])
+        met = rows.drop("value").join(level.drop("path", "place", "depth", "n"), ["learner_id", "node_id"])
         if level.filter(F.col("left_id").isNotNull()).isEmpty():
             placed.append(met.select(*keep, "learner_id", "value"))
             break
@@ -315,10 +339,23 @@ def grow_and_place(learner_rows: DataFrame, params: TreeParams, width: int, keep
         )
         done, going_on = space.store_split(moved, "at_leaf", "rows")
         placed.append(done.select(*keep, "learner_id", "value"))
-        space.discard(rows)
-        rows = going_on
+        space.discard(stored)
+        stored, rows = going_on, going_on.drop("value")
+        turns = F.array(F.struct(F.col("left_id").alias("node_id"), F.lit("0").alias("turn")), F.struct(F.col("right_id").alias("node_id"), F.lit("1").alias("turn")))
+        children = level.where("left_id is not null").select("learner_id", "path", F.explode(turns).alias("child"))
+        paths = children.select("learner_id", "child.node_id", F.concat("path", "child.turn").alias("path"))
         depth += 1
-    return reduce(DataFrame.unionByName, levels).select(*NODE_COLUMNS), reduce(DataFrame.unionByName, placed)
+    return numbered(reduce(DataFrame.unionByName, levels)), reduce(DataFrame.unionByName, placed)
+
+
+def numbered(nodes: DataFrame) -> DataFrame:
+    """``NODE_COLUMNS`` of placed nodes, numbered level by level and from left to right."""
+    in_order = Window.partitionBy("learner_id").orderBy("depth", "path", "place")
+    is_split = F.col("feature_idx").isNotNull()
+    splits = F.sum(F.when(is_split, 1).otherwise(0)).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    left = F.when(is_split, 2 * splits - 1).cast("bigint")
+    found = nodes.withColumn("node_id", (F.row_number().over(in_order) - 1).cast("bigint")).withColumn("left_id", left)
+    return found.withColumn("right_id", F.col("left_id") + 1).select(*NODE_COLUMNS)
 
 
 def quantile_cuts(train: DataFrame, width: int, bins: int = 32, accuracy: int = 10000) -> list[list[float]]:
