@@ -118,3 +118,25 @@ def test_regularizer_names():
     assert W.normalize_regularizer("L1") == "l1"
     with pytest.raises(ValueError):
         W.normalize_regularizer("elastic")
+
+
+def test_forward_selection_equals_fitting_every_candidate():
+    rng = np.random.default_rng(4)
+    h = rng.normal(size=(300, 7))
+    h[:, 5] = h[:, 2]  # an exact copy never helps twice
+    y = h @ np.array([0.1, 0.0, 2.0, -1.0, 0.5, 0.0, 0.01]) + rng.normal(scale=0.3, size=300)
+    gram = W.Gram(h.T @ h / 300, h.T @ y / 300, float(y @ y / 300), 300)
+
+    def loss_of(trees):
+        return np.mean((h[:, trees] @ np.linalg.lstsq(h[:, trees], y, rcond=None)[0] - y) ** 2) / 2
+
+    chosen, loss = [], np.mean(y**2) / 2
+    for learner, w, found in W.forward_selection(gram, 0.001):
+        losses = {j: loss_of([*chosen, j]) for j in range(7) if j not in chosen}
+        want = min(j for j in losses if losses[j] <= min(losses.values()) * (1 + 1e-9))
+        assert learner == want and abs(found - losses[want]) < 1e-9 and len(w) == len(chosen) + 1
+        assert loss - found >= 0.001 * loss
+        chosen, loss = [*chosen, learner], found
+    assert {2, 3, 4} <= set(chosen) and 5 not in chosen
+    assert loss - min(loss_of([*chosen, j]) for j in range(7) if j not in chosen) < 0.001 * loss
+    assert not list(W.forward_selection(W.Gram(np.zeros((2, 2)), np.zeros(2), 1.0, 5), 0.001))

@@ -132,15 +132,15 @@ def _score_batches(batches, shared, features: str, width: int):
             )
 
 
-def _matrix_batches(batches, shared, features: str, width: int):
-    model = shared.value[0]
+def _matrix_batches(batches, shared, features: str, width: int, named: bool):
     for batch in batches:
         x = feature_matrix(batch.column(features), width)
-        out = tree_outputs(model, x / model["divisor"])
-        trees = out.shape[1]
-        offsets = pa.array(np.arange(x.shape[0] + 1, dtype=np.int32) * trees)
-        preds = pa.ListArray.from_arrays(offsets, pa.array(out.reshape(-1), pa.float64()))
-        yield _with_columns(batch, ["preds"], [preds])
+        for model in shared.value:
+            out = tree_outputs(model, x / model["divisor"])
+            offsets = pa.array(np.arange(x.shape[0] + 1, dtype=np.int32) * out.shape[1])
+            preds = pa.ListArray.from_arrays(offsets, pa.array(out.reshape(-1), pa.float64()))
+            name = {"model_id": pa.array([model["model_id"]] * len(x), pa.string())} if named else {}
+            yield _with_columns(batch, [*name, "preds"], [*name.values(), preds])
 
 
 def _width(models: list[dict]) -> int:
@@ -161,7 +161,16 @@ def matrix_rows(rows: DataFrame, packed: DataFrame, features: str = "features")
     models = model_arrays(packed)
     if len(models) > 1:
         raise ValueError(f"a prediction matrix takes one model, not {len(models)}")
+    return _matrices(rows, models, features, named=False)
+
+
+def matrix_rows_by_model(rows: DataFrame, packed: DataFrame, features: str = "features") -> DataFrame:
+    """``rows`` once per packed model, with model_id and ``preds``."""
+    return _matrices(rows, model_arrays(packed), features, named=True)
+
+
+def _matrices(rows: DataFrame, models: list[dict], features: str, named: bool) -> DataFrame:
     width = _width(models)
     shared = rows.sparkSession.sparkContext.broadcast(models)
-    schema = StructType(list(rows.schema.fields) + [StructField("preds", ArrayType(DoubleType()))])
-    return rows.mapInArrow(lambda it: _matrix_batches(it, shared, features, width), schema)
+    added = [StructField("model_id", StringType())] * named + [StructField("preds", ArrayType(DoubleType()))]
+    return rows.mapInArrow(lambda it: _matrix_batches(it, shared, features, width, named), StructType(list(rows.schema.fields) + added))

@@ -198,3 +198,11 @@ def matrix_of_saved(rows: DataFrame, model_id: str, nodes: DataFrame, scales: Da
         return prediction_matrix(rows, pack_models([model_id], nodes, scales, None, width))
     placed = outputs_by_joins(rows, nodes.where(F.col("model_id") == model_id), scales, width)
     return placed.select(*rows.columns, F.col("outputs.value").alias("preds"))
+
+
+def matrices_of_saved(rows: DataFrame, model_ids: list[str], nodes: DataFrame, scales: DataFrame, width: int = 8) -> DataFrame:
+    """``rows`` once per saved model, with model_id and ``preds``, for models of any size."""
+    if fits_in_memory(nodes, model_ids):
+        return forest.matrix_rows_by_model(rows, pack_models(model_ids, nodes, scales, None, width))
+    placed = outputs_by_joins(rows, nodes.where(F.col("model_id").isin(model_ids)), scales, width)
+    return placed.select(*rows.columns, "model_id", F.col("outputs.value").alias("preds"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import sys
 import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,6 +74,9 @@ class Gram:
     def prefix(self, k: int) -> "Gram":
         return Gram(self.G[:k, :k], self.b[:k], self.c, self.n)
 
+    def subset(self, trees: list[int]) -> "Gram":
+        return Gram(self.G[np.ix_(trees, trees)], self.b[trees], self.c, self.n)
+
     def half_mse(self, w: np.ndarray) -> float:
         """mean((Hw - y)^2) / 2, robust to very large weights."""
         w = np.asarray(w, dtype=float)
@@ -365,6 +369,33 @@ def l1_gap(gram: Gram, w: np.ndarray, reg_weight: float) -> float:
     return 0.5 * squares + reg_weight * float(np.abs(w).sum()) - lower
 
 
+def forward_selection(gram: Gram, least_gain: float) -> Iterator[tuple[int, np.ndarray, float]]:
+    """Adds the tree that lowers the half-MSE most, again and again: yields it, the weights of all chosen so far and their loss.
+
+    Ends before a tree that would lower the loss by less than ``least_gain`` of its
+    value. Losses within 1e-9 of each other are equal, and the first tree wins.
+
+    What the chosen trees explain is swept out of the statistics of the others, so
+    the gain of every candidate is known without fitting it.
+    """
+    left, slope, loss, chosen = gram.G.copy(), gram.b.copy(), gram.c / 2.0, []
+    while len(chosen) < len(gram.b):
+        own = np.diag(left)
+        free = own > 1e-12 * np.diag(gram.G)
+        free[chosen] = False
+        gains = np.where(free, slope**2 / np.where(free, 2.0 * own, 1.0), 0.0)
+        best = int(np.flatnonzero(loss - gains <= (loss - gains.max()) * (1 + 1e-9))[0])
+        w = solve_exact(gram.subset([*chosen, best]))
+        lower = gram.subset([*chosen, best]).half_mse(w)
+        if not free[best] or loss - lower < least_gain * loss:
+            return
+        chosen, loss = [*chosen, best], lower
+        yield best, w, loss
+        column = left[:, best] / left[best, best]
+        slope = slope - column * slope[best]
+        left = left - np.outer(column, left[best])
+
+
 @dataclass
 class BlendOptions:
     """How blend weights are fitted.
