@@ -101,7 +101,8 @@ def test_models_too_large_to_pack_score_the_same(spark, monkeypatch):
     def results():
         scored = S.score_saved(rows, ["m1", "m2"], nodes, scales, weights, width=2)
         matrix = S.matrix_of_saved(rows, "m2", nodes, scales, width=2)
-        return scored.columns, sorted(map(str, scored.collect())), sorted(map(str, matrix.collect()))
+        both = S.matrices_of_saved(rows, ["m1", "m2"], nodes, scales, width=2)
+        return scored.columns, *(sorted(map(str, df.collect())) for df in (scored, matrix, both))
 
     packed = results()
     assert len(packed[1]) == 18

@@ -96,7 +96,7 @@ class Workspace:
     def store(self, df: DataFrame, name: str) -> DataFrame:
         self.written += 1
         path = f"{self.folder}/{self.written}-{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.tables.append((stored, path))
         return stored
