@@ -13,23 +13,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KNOWN_CHUNKS = 600_000
-# A space before other white space, or at the end, belongs to a longer run of white space.
-SPACE_RUN = r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
+KNOWN_CHUNKS = 150_000
 
 
 class ChunkEncoder:
-    """Remembers the ids of chunks, until there are more than ``most`` of them.
-
-    A memory that outgrows the processor's cache pays only where encoding is slow.
+    """Remembers the ids of chunks, until there are more than KNOWN_CHUNKS of them.
 
     ``encode_chunks`` maps a list of distinct strings to their ids, one after the
     other, and the number of ids of each; ``encode_text`` encodes one whole text
     whose white space needs its context.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], encode_text: Callable[[str], np.ndarray], whole: str = SPACE_RUN, most: int = KNOWN_CHUNKS):
-        self.encode_chunks, self.encode_text, self.whole, self.most = encode_chunks, encode_text, whole, most
+    def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], encode_text: Callable[[str], np.ndarray], whole: str):
+        self.encode_chunks, self.encode_text, self.whole = encode_chunks, encode_text, whole
         self.forget()
 
     def forget(self) -> None:
@@ -67,7 +63,7 @@ class ChunkEncoder:
         distinct, place = np.unique(heads, return_inverse=True) if len(heads) else (heads, heads)
         codes[begins] = len(words) + place
         chunks = [" " + w for w in words] + [words[k] for k in distinct.tolist()]
-        if len(self.known) > self.most:
+        if len(self.known) > KNOWN_CHUNKS:
             self.forget()
         places = list(map(self.known.get, chunks))
         if None in places:

@@ -26,7 +26,7 @@ from treeblend.llm.chunks import ChunkEncoder
 from treeblend.sources.tables import read_table
 
 SPACE = "▁"
-KNOWN_PAIRS = 500_000
+KNOWN_PAIRS = 200_000
 ROWS_AT_ONCE = 2048
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 

@@ -17,13 +17,13 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
-from treeblend.llm.chunks import SPACE_RUN, ChunkEncoder
 from treeblend.llm.piece_prefixes import tokenizer_file
 from treeblend.session import scratch_path
 from treeblend.sources.tables import read_table
@@ -32,7 +32,9 @@ BITS = 16
 RANK_BITS = 512
 SHARD_TOKENS = 1 << 20
 END = 0
-KNOWN_WORDS = 50_000
+WORDS_AT_ONCE = 250
+# A space before other white space, or at the end, belongs to a longer run of white space.
+SPACE_RUN = r" ([\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)"
 SHARDS = (
     "shard long, doc_ids array<long>, ends array<long>, n_tokens long, "
     "zeros array<long>, planes array<binary>, ranks array<binary>"
@@ -157,8 +159,8 @@ def packed_shards(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator
     # Partitions hold ascending ranges of documents, so these numbers put all shards in order.
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for at in range(0, batch.num_rows, 2048):
-            part = batch.slice(at, 2048)
+        for at in range(0, batch.num_rows, 4096):
+            part = batch.slice(at, 4096)
             ids, ends = shared_encoder(tokenizer).encode(part.column(1))
             names, bounds, begin = part.column(0).to_pylist(), ends.tolist(), 0
             ids = np.insert(ids, ends[1:], END)
@@ -202,35 +204,59 @@ def document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 @cache
-def shared_encoder(tokenizer: str) -> ChunkEncoder:
-    """One encoder per worker process.
+def shared_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder per worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(Tokenizer.from_file(tokenizer))
+
+
+class WordEncoder:
+    """Encodes many texts by their distinct words.
 
-    The splitter never joins a word to the space after it, so distinct chunks can
-    be encoded side by side in one string; the lengths of the tokens tell whose
-    they are. Texts that name a special token are encoded whole.
+    The splitter never joins a word to the space after it, so distinct words, each
+    with the space before it, can be encoded side by side in long strings; the lengths
+    of the tokens tell whose they are. Texts with other white space next to a space,
+    or that name a special token, are encoded whole.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    model = Tokenizer.from_file(tokenizer)
-    sizes = np.array([len(model.id_to_token(i) or "") for i in range(model.get_vocab_size())], np.int64)
-    special = "|".join("".join(f"\\x{{{ord(c):x}}}" for c in token.content) for token in model.get_added_tokens_decoder().values())
-
-    def encode_text(text: str) -> list[int]:
-        return model.encode(text, add_special_tokens=False).ids
-
-    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        joined = np.fromiter((c[:1] == " " and len(c) > 1 for c in chunks), bool, len(chunks))
-        parts, counts = [], np.zeros(len(chunks), np.int64)
-        # Runs of chunks that begin with a space are encoded as one text, the others one by one.
-        borders = [0, *(np.flatnonzero(np.diff(joined)) + 1).tolist(), len(chunks)]
-        for begin, end in zip(borders[:-1], borders[1:]):
-            for at in range(begin, end, 1000 if joined[begin] else 1):
-                group = chunks[at : min(end, at + 1000)] if joined[begin] else chunks[at : at + 1]
-                text = "".join(group)
-                ids = np.array(model.encode_batch_fast([text], add_special_tokens=False)[0].ids if text != " " else [], np.uint16)
-                upto = np.cumsum(sizes[ids])
-                ends = np.cumsum([len(c.encode()) for c in group]) if not text.isascii() else np.cumsum(list(map(len, group)))
-                counts[at : at + len(group)] = np.diff(np.searchsorted(upto, ends, side="right"), prepend=0) if len(group) > 1 else len(ids)
-                parts.append(ids)
-        return np.concatenate(parts) if parts else np.zeros(0, np.uint16), counts
-
-    return ChunkEncoder(encode_chunks, encode_text, f"^ |{SPACE_RUN}|{special}" if special else f"^ |{SPACE_RUN}", KNOWN_WORDS)
+
+    def __init__(self, model: Tokenizer):
+        self.model = model
+        self.sizes = np.array([len(model.id_to_token(i) or "") for i in range(model.get_vocab_size())], np.int64)
+        special = ["".join(f"\\x{{{ord(c):x}}}" for c in token.content) for token in model.get_added_tokens_decoder().values()]
+        self.whole = "|".join(["^ ", SPACE_RUN, *special])
+
+    def ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        # One text at a time: what the library keeps beside the ids is many times their size.
+        return [np.array(self.model.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint16) for t in texts]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's ids begin and the last one's end."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        odd = pc.match_substring_regex(texts, self.whole)
+        pieces = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        offsets = np.asarray(pieces.offsets)
+        coded = pieces.flatten().dictionary_encode()
+        words, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        # The first word of a text has no space before it; these are encoded one by one.
+        begins = offsets[:-1] - offsets[0]
+        first, place = np.unique(codes[begins], return_inverse=True)
+        codes[begins] = len(words) + place
+        spaced = pc.if_else(pc.equal(words, ""), "", pc.binary_join_element_wise("", words, " "))
+        borders = np.append(np.arange(0, len(words), WORDS_AT_ONCE), len(words))
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(borders, pa.int32()), spaced), "").to_pylist()
+        parts, heads = self.ids_of(joined), self.ids_of(words.take(pa.array(first)).to_pylist())
+        known = np.concatenate([*parts, *heads, np.zeros(0, np.uint16)])
+        count = sum(map(len, parts))
+        ends = np.searchsorted(np.cumsum(self.sizes[known[:count]]), np.cumsum(pc.binary_length(spaced).to_numpy()), side="right")
+        lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, heads), np.int64, len(heads))]).astype(np.int64)
+        starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
+        upto = np.concatenate([[0], np.cumsum(sizes)])
+        ids = known[np.repeat(starts[codes] - upto[:-1], sizes) + np.arange(upto[-1])]
+        bounds = upto[np.append(begins, len(codes))]
+        whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()
+        if not whole:
+            return ids, bounds
+        found = [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        for k, part in zip(whole, self.ids_of([texts[k].as_py() for k in whole])):
+            found[k] = part
+        return np.concatenate(found), np.concatenate([[0], np.cumsum(list(map(len, found)))])
