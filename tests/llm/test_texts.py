@@ -41,6 +41,14 @@ def test_secrets_and_their_parts(spark):
     assert [r["n_assign"] for r in rows] == [0, 0, 0, 0, 1, 0, 0, 0, 1]
 
 
+def test_secrets_are_counted_by_their_kind(spark):
+    # All credentials here are invented.
+    assign, access, code = "password=abcdefgh1", "AKIA" + "Q" * 12, "f" * 32
+    texts = [f"{assign} {access} {code}", f"{code} {code} {access}", f"{access} {assign} {assign}", access]
+    rows = secret_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["n_assign"], r["n_access"], r["n_hex"]) for r in rows] == [(1, 1, 1), (0, 1, 2), (2, 1, 0), (0, 1, 0)]
+
+
 def test_article_without_what_stands_beside_it(spark):
     page = (
         "<title>t</title><div id=cookie-notice>We use cookies, yes, we do</div><nav><a href=/>Home</a></nav>"

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from treeblend.session import Workspace
@@ -52,13 +52,18 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     spans = F.concat(base, F.coalesce("linked", F.array().cast("array<struct<kind:int,start:long,end:long>>")))
     return stored.join(linked, "row", "left").select(
         "doc_id",
-        *(F.size(F.filter("parts", lambda p, k=k: p["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)),
+        *(F.size(F.filter("parts", of_kind(k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)),
         F.sha2(written(base), 256).alias("base_sha256"),
         written(spans).alias("spans"),
     )
 
 
-def written(parts) -> F.Column:
+def of_kind(kind: int) -> Callable[[Column], Column]:
+    """A filter for parts of one kind. A second parameter would receive the part's position, so there is only one."""
+    return lambda part: part["kind"] == kind
+
+
+def written(parts) -> Column:
     names = F.array(*(F.lit(k) for k in KINDS))
     ordered = F.array_sort(F.transform(parts, lambda p: F.struct(p["start"], p["kind"], p["end"])))
     return F.array_join(F.transform(ordered, lambda p: F.concat_ws(":", names[p["kind"]], p["start"].cast("string"), p["end"].cast("string"))), ",")
