@@ -1,10 +1,13 @@
 """Tree growing checked against a brute-force least-squares tree on small data."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from treeblend.operators import trees as T
+from treeblend.operators.subtrees import grown_levels
 
 
 def brute_force_tree(x, y, max_depth, min_leaf=1, min_split=2, allowed=None, cuts=None):
@@ -249,3 +252,12 @@ def test_quantile_cuts_are_values(spark, data):
         assert set(cuts[j]) <= set(x[:, j])
         assert cuts[j] == sorted(cuts[j])
     assert F  # the module uses Spark functions through the operators
+
+
+def test_subtrees_find_small_differences_between_large_targets():
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((400, 3))
+    y = 1e9 + 0.01 * (x[:, 2] > 0.3)
+    nodes, reached = grown_levels(np.asfortranarray(x), y, 0, math.inf, 1, 2)
+    assert nodes["feature_idx"].tolist() == [2, -1, -1]
+    assert np.array_equal(reached, y)
