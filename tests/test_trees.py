@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from treeblend.operators import trees as T
 from treeblend.operators.subtrees import grown_levels
+from treeblend.session import Workspace
 
 
 def brute_force_tree(x, y, max_depth, min_leaf=1, min_split=2, allowed=None, cuts=None):
@@ -261,3 +262,11 @@ def test_subtrees_find_small_differences_between_large_targets():
     nodes, reached = grown_levels(np.asfortranarray(x), y, 0, math.inf, 1, 2)
     assert nodes["feature_idx"].tolist() == [2, -1, -1]
     assert np.array_equal(reached, y)
+
+
+def test_only_drawn_features_become_candidates(spark, data, monkeypatch):
+    rows = spark.createDataFrame([(0, 0, float(k % 5), [float(k * j % 11) for j in range(1, 7)]) for k in range(40)], "learner_id int, node_id long, target double, features array<double>")
+    seen = []
+    monkeypatch.setattr(T, "_running_sums", lambda agg, space, found=T._running_sums: seen.append(agg) or found(agg, space))
+    T._level_decisions(rows, T.TreeParams(max_features=2), 6, False, Workspace(spark, "candidates")).collect()
+    assert seen[0].select("feature_idx").distinct().count() == 2

@@ -184,7 +184,7 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
     running sums over each (learner, node, feature)'s sorted distinct values
     give every candidate's left and right sums, and a single grouped maximum
     per node picks the best allowed candidate together with the node's own
-    totals, read from feature 0's last value.
+    totals, read from a feature's last value.
     """
     if at_limit:
         stats = rows.groupBy("learner_id", "node_id").agg(
@@ -196,7 +196,15 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
         return stats.select(
             "*", F.lit(None).cast("int").alias("feature_idx"), F.lit(None).cast("double").alias("threshold")
         )
-    exploded = rows.select("learner_id", "node_id", "target", F.posexplode("features").alias("feature_idx", "v"))
+    drawn = params.max_features is not None and params.max_features < width
+    if drawn:
+        # Features that a node did not draw are left out before any value is counted.
+        allowed = _allowed_features(rows.select("learner_id", "node_id").distinct(), params, width)
+        allowed = space.store(allowed.groupBy("learner_id", "node_id").agg(F.collect_list("feature_idx").alias("drawn")), "drawn")
+        value = F.transform("drawn", lambda j: F.struct(j.alias("feature_idx"), F.col("features")[j].alias("v")))
+        exploded = rows.join(allowed, ["learner_id", "node_id"]).select("learner_id", "node_id", "target", F.inline(value))
+    else:
+        exploded = rows.select("learner_id", "node_id", "target", F.posexplode("features").alias("feature_idx", "v"))
     exploded = _split_keys(exploded, params)
     agg = exploded.groupBy("learner_id", "node_id", "feature_idx", "v").agg(
         F.count(F.lit(1)).alias("c"),
@@ -205,13 +213,6 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
         F.max("target").alias("mx"),
     )
     cand = _running_sums(agg, space)
-    if params.max_features is not None and params.max_features < width:
-        frontier = rows.select("learner_id", "node_id").distinct()
-        allowed = _allowed_features(frontier, params, width).withColumn("allowed", F.lit(True))
-        cand = cand.join(allowed, ["learner_id", "node_id", "feature_idx"], "left")
-        is_allowed = F.coalesce(F.col("allowed"), F.lit(False))
-    else:
-        is_allowed = F.lit(True)
     if params.cuts is None:
         mid = (F.col("v") + F.col("v_next")) / 2.0
         threshold = F.when(mid >= F.col("v_next"), F.col("v")).otherwise(mid)
@@ -222,7 +223,6 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
     score = F.pow(F.col("s_l"), 2) / F.col("n_l") + F.pow(s_r, 2) / n_r
     usable = (
         F.col("v_next").isNotNull()
-        & is_allowed
         & (F.col("n_l") >= params.min_samples_leaf)
         & (n_r >= params.min_samples_leaf)
     )
@@ -234,7 +234,7 @@ def _level_decisions(rows: DataFrame, params: TreeParams, width: int, at_limit:
         threshold.alias("threshold"),
     )
     totals = F.struct(F.col("n_t").alias("n"), F.col("s_t").alias("s"), F.col("tmin").alias("tmin"), F.col("tmax").alias("tmax"))
-    own = (F.col("feature_idx") == 0) & F.col("v_next").isNull()
+    own = F.col("v_next").isNull() if drawn else (F.col("feature_idx") == 0) & F.col("v_next").isNull()
     per_node = cand.groupBy("learner_id", "node_id").agg(
         F.max(F.when(usable, best)).alias("best"), F.max(F.when(own, totals)).alias("tot")
     )
