@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from treeblend.functions.draws import keyed_uniform, numbers_drawn
 from treeblend.operators import weights as W
 
 
@@ -104,6 +106,14 @@ def test_minibatch_matches_brute_force(spark, matrix):
     np.testing.assert_allclose(w, want, rtol=1e-9)
 
 
+def test_numbers_drawn_in_a_task_equal_the_draws_of_columns(spark):
+    keys = spark.createDataFrame([("a",), ("é:1",), ("",), (None,)], "row_id string")
+    draws = keys.withColumn("t", F.explode(F.sequence(F.lit(1), F.lit(300)))).withColumn("u", keyed_uniform(42, "batch", "row_id", "t")).collect()
+    for share in (0.0, 1e-9, 0.1, draws[0]["u"], 1.0):
+        for key in ("a", "é:1", "", None):
+            assert numbers_drawn(share, 300, 42, "batch", key) == sorted(r["t"] for r in draws if r["row_id"] == key and r["u"] < share)
+
+
 def test_grams_by_key_handle_widths(spark):
     rows = [("a", 1.0, [1.0, 2.0]), ("a", 2.0, [0.0, 1.0]), ("b", 3.0, [2.0])]
     df = spark.createDataFrame(rows, "k string, label double, preds array<double>")
