@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from treeblend.operators import lines as OL
+from treeblend.plans import lines as PL
 
 T0 = dt.datetime(2026, 3, 1, 10, 0, 0)
 T1 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -98,3 +99,12 @@ def test_business_date_and_source(spark):
     df = raw(spark).select(L.source_of(F.col("file_name")).alias("s"), L.business_date_of(F.col("file_name")).alias("d"))
     rows = {(r.s, r.d) for r in df.collect()}
     assert ("a", dt.date(2026, 3, 1)) in rows and ("b", None) in rows
+
+
+def test_daily_summary_shuffles_the_lines_once(spark, scratch):
+    raw(spark).write.parquet(f"{scratch}/raw_lines.parquet")
+    summary = PL.ingestion_daily_summary(spark, scratch)
+    found = {(r["source"], r["day"].day): tuple(r)[2:] for r in summary.collect()}
+    assert found == {("a", 1): (9, 1, 3, 2, 3), ("a", 2): (2, 0, 0, 1, 1), ("b", 1): (3, 0, 0, 1, 2)}
+    plan = summary._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
