@@ -61,6 +61,15 @@ def test_every_family_gets_a_new_version(spark, scratch):
     assert newest["alpha"]["regularizer"] == "l1" and newest["alpha"]["seed"] == 11
 
 
+def test_families_of_limited_depth_train_without_copies_for_each_learner(spark, scratch, monkeypatch):
+    monkeypatch.setattr("treeblend.operators.trees.SUBTREE_VALUES", 0)
+    monkeypatch.setattr("treeblend.operators.sampling.replicate_signed", None)
+    reg = spark.createDataFrame([("m-a1", "alpha", 1, datetime.datetime(2026, 1, 1), 40, 3, 2, "l2", 0.01, 0, 0.2, 7, None)], REGISTRY_SCHEMA)
+    (found,) = registry.retrain_all(spark, examples(spark), reg, scratch)
+    assert found.train_rows + found.test_rows == 300 and found.test_half_mse < found.mean_half_mse
+    assert storage.StoredModels(spark, found.path).nodes.select("learner_id").distinct().count() == 40
+
+
 def test_penalized_solutions_minimise_their_objectives():
     rng = np.random.default_rng(3)
     h = rng.normal(size=(200, 4))
