@@ -3,7 +3,7 @@ import pytest
 
 from treeblend.operators import sampling as SM
 from treeblend.operators import trees as T
-from treeblend.operators.shared_growth import corner_splits
+from treeblend.operators.shared_growth import corner_splits, sorted_blocks
 from treeblend.plans import ensemble as E
 
 
@@ -44,3 +44,12 @@ def test_best_split_is_a_corner_whatever_comes_before():
             return gain[(left >= 7) & (right >= 7)].max()
 
         assert best(corners) == best(every)
+
+
+def test_blocks_for_single_splits_hold_only_the_feature_they_are_sorted_by(rows):
+    signed = rows.select("label", "features", *[word.alias("signs0") for word in SM.flipped_signs(3)])
+    blocks = sorted_blocks(signed, 1, 3000, 3, routed=False).collect()
+    assert all(len(b["x"]) == len(b["label"]) for b in blocks)
+    for feature in range(3):
+        values = np.concatenate([np.frombuffer(b["x"]) for b in sorted(blocks, key=lambda b: b["block"]) if b["feature_idx"] == feature])
+        assert len(values) == 3000 and (np.diff(values) >= 0).all()
