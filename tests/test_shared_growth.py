@@ -53,3 +53,12 @@ def test_blocks_for_single_splits_hold_only_the_feature_they_are_sorted_by(rows)
     for feature in range(3):
         values = np.concatenate([np.frombuffer(b["x"]) for b in sorted(blocks, key=lambda b: b["block"]) if b["feature_idx"] == feature])
         assert len(values) == 3000 and (np.diff(values) >= 0).all()
+
+
+def test_train_ensemble_needs_no_copies_for_each_learner(spark, scratch, monkeypatch):
+    monkeypatch.setattr(T, "SUBTREE_VALUES", 0)
+    monkeypatch.setattr(SM, "replicate_signed", None)
+    data = [(f"r{k}", float(k % 13), [float(k * j % 17) for j in range(1, 9)]) for k in range(400)]
+    spark.createDataFrame(data, "row_id string, label double, features array<double>").write.parquet(f"{scratch}/examples.parquet")
+    found = E.train_ensemble(spark, scratch).orderBy("learner_id").collect()
+    assert [r["learner_id"] for r in found] == list(range(8)) and all(r["num_leaves"] > 1 for r in found)
