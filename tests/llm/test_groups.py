@@ -130,6 +130,16 @@ def test_near_copies_among_many_lines_of_one_template_are_found(spark):
     assert {r["doc_id"] for r in found.collect()} == set(range(150, 300))
 
 
+def test_copies_of_lines_whose_runs_are_all_common_are_found(spark):
+    # Made-up lines: each joins eight phrases, of which there are two for each place, and has one copy with a word changed.
+    rng = random.Random(10)
+    phrases = [[" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(6)) for _ in range(2)] for _ in range(8)]
+    lines = [" ".join(phrases[place][k >> place & 1] for place in range(8)) for k in range(256)]
+    copies = [" ".join([*line.split(" ")[:-1], "changed"]) for line in lines]
+    found = removed_lines(spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(256, 512))
+
+
 def test_dense_clumps_that_are_linked_form_one_group(spark):
     rng = np.random.default_rng(5)
     first, second = np.eye(32)[0], 0.93 * np.eye(32)[0] + (1 - 0.93**2) ** 0.5 * np.eye(32)[1]
