@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from treeblend.operators import sampling as SM
+from treeblend.operators import shared_growth
 from treeblend.operators import trees as T
 from treeblend.operators.shared_growth import corner_splits, sorted_blocks
 from treeblend.plans import ensemble as E
@@ -46,6 +47,36 @@ def test_best_split_is_a_corner_whatever_comes_before():
         assert best(corners) == best(every)
 
 
+def test_corners_of_successive_nodes_are_those_of_each_node():
+    rng = np.random.default_rng(7)
+    sizes = [1, 900, 3, 2000, 40]
+    nodes = [(np.sort(rng.integers(0, 700, n)).astype(float), rng.standard_normal(n)) for n in sizes]
+    starts = np.cumsum(sizes) - sizes
+    v, sums = np.concatenate([x for x, _ in nodes]), np.cumsum(np.concatenate([y for _, y in nodes]))
+    least, most = np.full(5, 20), np.array(sizes) - 20
+    for allowed, pick in ((None, lambda at, n: at), ((least, most), lambda at, n: at[(at >= 20) & (at <= n - 20)])):
+        found, _ = corner_splits(v, sums, 20, starts, allowed)
+        for (x, y), start in zip(nodes, starts):
+            here = found[(found > start) & (found < start + len(x))] - start
+            every = pick(np.flatnonzero(x[:-1] < x[1:]) + 1, len(x))
+            assert set(here) <= set(every)
+            if len(every):
+                gain = [np.cumsum(y - y.mean())[at - 1] ** 2 / (at * (len(x) - at)) for at in (here, every)]
+                assert np.isclose(gain[0].max(), gain[1].max())
+
+
+def test_label_signs_are_drawn_once_for_each_row(rows, monkeypatch):
+    plans, sort = [], shared_growth.sorted_blocks
+
+    def noted(signed, *others, **named):
+        plans.append(signed._jdf.queryExecution().toString())
+        return sort(signed, *others, **named)
+
+    monkeypatch.setattr(shared_growth, "sorted_blocks", noted)
+    E.shared_trees(rows, 3, T.TreeParams(max_depth=1), 42, 3)
+    assert len(plans) == 1 and "md5" not in plans[0]
+
+
 def test_blocks_for_single_splits_hold_only_the_feature_they_are_sorted_by(rows):
     signed = rows.select("label", "features", *[word.alias("signs0") for word in SM.flipped_signs(3)])
     blocks = sorted_blocks(signed, 1, 3000, 3, routed=False).collect()

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from treeblend.operators import trees as T
-from treeblend.operators.subtrees import grown_levels
+from treeblend.operators.subtrees import finished_subtrees, grown_levels
 from treeblend.session import Workspace
 
 
@@ -270,3 +270,11 @@ def test_only_drawn_features_become_candidates(spark, data, monkeypatch):
     monkeypatch.setattr(T, "_running_sums", lambda agg, space, found=T._running_sums: seen.append(agg) or found(agg, space))
     T._level_decisions(rows, T.TreeParams(max_features=2), 6, False, Workspace(spark, "candidates")).collect()
     assert seen[0].select("feature_idx").distinct().count() == 2
+
+
+def test_large_nodes_are_dealt_to_tasks_of_their_own(spark):
+    data = [(m, 0, "", 0, float(k * m % 7), [float(k)]) for m in range(12) for k in range(200)]
+    rows = spark.createDataFrame(data, "learner_id int, node_id long, path string, depth int, target double, features array<double>")
+    grown = finished_subtrees(rows, (), 2, 1, 2)
+    tasks = grown.select("learner_id", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+    assert tasks.count() == 12
